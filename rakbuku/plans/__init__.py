@@ -11,13 +11,17 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+_FOLDERS = (Path(__file__).parent, Path(__file__).parent.parent / "streaming")
 
 
 def reference_sql(name: str) -> str:
     """Text of the reference SQL statement ``name.sql`` kept beside the jobs."""
-    return (_HERE / f"{name}.sql").read_text()
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(name)
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))

@@ -6,16 +6,18 @@ import pkgutil
 import pytest
 
 import rakbuku.plans as plans
+import rakbuku.streaming as streaming
 from rakbuku.plans import reference_sql, reference_sql_names
 from tests.compare import assert_same, duck
 
 
 def _job(name):
-    for info in pkgutil.iter_modules(plans.__path__):
-        mod = importlib.import_module(f"rakbuku.plans.{info.name}")
-        fn = getattr(mod, name, None)
-        if callable(fn):
-            return fn
+    for pkg in (plans, streaming):
+        for info in pkgutil.iter_modules(pkg.__path__):
+            mod = importlib.import_module(f"{pkg.__name__}.{info.name}")
+            fn = getattr(mod, name, None)
+            if callable(fn):
+                return fn
     raise LookupError(name)
 
 
