@@ -210,11 +210,12 @@ def segments_by_email(t: Tables, end_date=None, start_date=None, as_of=None) ->
 
 def thresholds(t: Tables, end_date=None, start_date=None, as_of=None) -> DataFrame:
     """One row of exact tertile cut-offs of recency (ascending), frequency and monetary (descending)."""
-    b = base(t, end_date, start_date, as_of)
+    b = base(t, end_date, start_date, as_of).select("recency_days", "frequency", "monetary").cache()
     r = exact_percentiles(b, "recency_days", [LOW_Q, HIGH_Q])
     f = exact_percentiles(b, "frequency", [1 - LOW_Q, 1 - HIGH_Q])
     m = exact_percentiles(b, "monetary", [1 - LOW_Q, 1 - HIGH_Q])
     n = b.count()
+    b.unpersist()
     row = (r[LOW_Q], r[HIGH_Q], f[1 - LOW_Q], f[1 - HIGH_Q], m[1 - LOW_Q], m[1 - HIGH_Q], n)
     return t.spark.createDataFrame(
         [row], "r_33 double, r_67 double, f_33 double, f_67 double, m_33 double, m_67 double, members long")
