@@ -7,7 +7,7 @@ WITH acc AS (
   FROM member_accounts WHERE coalesce(trim(member_id), '') <> ''
 ), agg AS (
   SELECT member_id, count(*) AS accounts, count(DISTINCT area_id) AS areas, min(email) AS email,
-         arg_min(name, (customer_id, area_id)) AS name
+         arg_min_null(name, (customer_id, area_id)) AS name
   FROM acc GROUP BY member_id
 ), gen AS (
   SELECT member_id, arg_min(g, (customer_id, area_id)) AS gender FROM acc WHERE g IS NOT NULL GROUP BY member_id

@@ -1,6 +1,7 @@
 """Every report that has a reference SQL statement must match it on sf0.01."""
 
 import importlib
+import os
 import pkgutil
 
 import pytest
@@ -21,12 +22,14 @@ def _job(name):
     raise LookupError(name)
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+_CONNECTIONS = {}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference(spark, sf001, con, name):
-    df = _job(name)(spark, sf001)
-    assert_same(df, con, reference_sql(name))
+def test_matches_reference(spark, data_root, folder, name):
+    data_dir = os.path.join(data_root, folder)
+    if data_dir not in _CONNECTIONS:
+        _CONNECTIONS[data_dir] = duck(data_dir)
+    df = _job(name)(spark, data_dir)
+    assert_same(df, _CONNECTIONS[data_dir], reference_sql(name))
