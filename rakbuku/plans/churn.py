@@ -63,8 +63,13 @@ def new_members(t: Tables, new_start=START, new_end=END) -> DataFrame:
 
 
 def churn(t: Tables, start_date=START, end_date=END, new_start=START, new_end=END) -> DataFrame:
-    a = active_members(t, start_date, end_date).withColumnRenamed("store_name", "a_name")
-    n = new_members(t, new_start, new_end).withColumnRenamed("store_name", "n_name")
+    return combine(active_members(t, start_date, end_date), new_members(t, new_start, new_end))
+
+
+def combine(active: DataFrame, new: DataFrame) -> DataFrame:
+    """Churn table from monthly active (closing) and new members per store."""
+    a = active.withColumnRenamed("store_name", "a_name")
+    n = new.withColumnRenamed("store_name", "n_name")
     m = (a.join(n, ["month", "store_id"], "full")
          .select("month", "store_id", F.coalesce("a_name", "n_name").alias("store_name"),
                  F.coalesce("active_members", F.lit(0)).alias("closing"),
