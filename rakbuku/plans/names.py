@@ -12,7 +12,7 @@ import os
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, SQLTransformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rakbuku.functions import columns as C
@@ -47,7 +47,10 @@ def clean_name(c) -> F.Column:
 def split_name(df: DataFrame, col: str = "name_clean") -> DataFrame:
     words = F.when(F.col(col) == "", F.array().cast("array<string>")).otherwise(F.split(F.col(col), " "))
     w = F.col("_w")
-    part = lambda i: F.when(F.size(w) >= i, F.element_at(w, i))
+
+    def part(i: int) -> Column:
+        return F.when(F.size(w) >= i, F.element_at(w, i))
+
     return (df.withColumn("_w", words)
             .withColumn("first_name", part(1)).withColumn("second_name", part(2))
             .withColumn("third_name", part(3)).withColumn("fourth_name", part(4))
