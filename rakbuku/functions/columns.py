@@ -103,3 +103,18 @@ def seconds_to_clock(c: str | Column) -> Column:
     s = F.col(c) if isinstance(c, str) else c
     return F.format_string("%02d:%02d:%02d", (s / 3600).cast("int"),
                            ((s % 3600) / 60).cast("int"), (s % 60).cast("int"))
+
+
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly (backslash and quote escaped)."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_ident(name: str) -> str:
+    """A back-quoted Spark SQL column name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string_array(values) -> str:
+    """A Spark SQL ``array<string>`` literal of ``values`` (possibly empty)."""
+    return "CAST(array(" + ", ".join(sql_string(v) for v in values) + ") AS array<string>)"
