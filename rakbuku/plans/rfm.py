@@ -14,6 +14,7 @@ Every function takes explicit dates; nothing reads the wall clock.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -211,10 +212,16 @@ def segments_by_email(t: Tables, end_date=None, start_date=None, as_of=None) ->
 def thresholds(t: Tables, end_date=None, start_date=None, as_of=None) -> DataFrame:
     """One row of exact tertile cut-offs of recency (ascending), frequency and monetary (descending)."""
     b = base(t, end_date, start_date, as_of).select("recency_days", "frequency", "monetary").cache()
-    r = exact_percentiles(b, "recency_days", [LOW_Q, HIGH_Q])
-    f = exact_percentiles(b, "frequency", [1 - LOW_Q, 1 - HIGH_Q])
-    m = exact_percentiles(b, "monetary", [1 - LOW_Q, 1 - HIGH_Q])
     n = b.count()
+    asked = [("recency_days", [LOW_Q, HIGH_Q]), ("frequency", [1 - LOW_Q, 1 - HIGH_Q]),
+             ("monetary", [1 - LOW_Q, 1 - HIGH_Q])]
+
+    def cut_offs(column_fractions):
+        return exact_percentiles(b, *column_fractions)
+
+    # The three columns are ranked by independent Spark jobs, submitted together.
+    with ThreadPoolExecutor(max_workers=len(asked)) as pool:
+        r, f, m = pool.map(cut_offs, asked)
     b.unpersist()
     row = (r[LOW_Q], r[HIGH_Q], f[1 - LOW_Q], f[1 - HIGH_Q], m[1 - LOW_Q], m[1 - HIGH_Q], n)
     return t.spark.createDataFrame(
