@@ -109,3 +109,13 @@ def test_set_fit_centres_are_stable(spark):
     assert len(centres) == 2
     again, _ = set_kmodes.fit(df, ["s1", "s2"], 2, start=centres)
     assert again == centres
+
+
+def test_fit_many_equals_separate_fits(spark):
+    rows = _cat_rows()
+    df = spark.createDataFrame(rows, "f1 string, f2 string, f3 string")
+    pats = kmodes.patterns(df, FEATS)
+    start = kmodes.seeds(pats, FEATS, 5)
+    together = kmodes.fit_many(pats, FEATS, [2, 3, 4, 5], start)
+    for k in (2, 3, 4, 5):
+        assert together[k] == kmodes.fit(None, FEATS, k, pats=pats, start=start[:k])
