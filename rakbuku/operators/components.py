@@ -1,10 +1,12 @@
-"""Connected components of an edge DataFrame by iterative min-label propagation.
+"""Connected components of an edge DataFrame by alternating star contraction.
 
-Each round every node takes the smallest label among itself and its
-neighbours (one join and one aggregate); rounds repeat until no label
-changes.  Lineage is cut every round with a reliable ``checkpoint()`` in the
-session's shared checkpoint folder, so a lost executor recomputes one round,
-not the whole history.
+Every round hangs each node's larger neighbours under its smallest one
+(large star), then each node's smaller neighbours and itself under the
+smallest of those (small star).  Path lengths shrink geometrically, so a
+chain of n nodes settles in a logarithmic number of rounds.  When nothing
+changes, every node hangs directly under the smallest node of its component.
+Lineage is cut every round with a reliable ``checkpoint()``, so a lost
+executor recomputes one round, not the whole history.
 """
 
 from __future__ import annotations
@@ -15,21 +17,40 @@ from pyspark.sql import functions as F
 from rakbuku.sources.workspace import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("root"))
+    return (both.where(F.col("dst") > F.col("src")).join(least, "src")
+            .select(F.col("dst").alias("src"), F.col("root").alias("dst")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """``edges`` point from the larger to the smaller node."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("root"))
+    rest = (edges.join(least, "src").where(F.col("dst") != F.col("root"))
+            .select(F.col("dst").alias("src"), F.col("root").alias("dst")))
+    return rest.union(least.select("src", F.col("root").alias("dst"))).distinct()
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """edges(src, dst) -> (node, component) for every node that isn't the smallest of its component.
+
+    Edges with a null end and loops are ignored.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    state = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .distinct().checkpoint())
+    seen = None
+    while True:
+        mark = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if mark == seen or not mark[0]:
+            return state.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+        seen = mark
+        state = _small_star(_large_star(state)).checkpoint()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """nodes(node), edges(src, dst) -> (node, component) with component = smallest node id."""
-    ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        via = (both.join(labels.withColumnRenamed("node", "src"), "src")
-               .groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("cand")))
-        new = (labels.join(via, "node", "left")
-               .select("node", F.least("component", F.coalesce("cand", "component")).alias("component"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("component", "old"), "node").where(
-            F.col("component") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    return (nodes.select("node").distinct().join(component_roots(edges), "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))

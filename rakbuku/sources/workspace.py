@@ -1,38 +1,44 @@
 """Shared folders for checkpoints, streaming state and published tables.
 
 On a cluster the shared folder is the one named by ``spark.checkpoint.dir``;
-when it is unset the session's warehouse folder is used.  Each run takes a
-fresh sub-folder so concurrent runs never collide.
+without it a clustered job stops with an error, because a folder on one
+machine's disk can't be read by the others.  A session in local mode, whose
+tasks all run on one machine, gets a fresh temporary folder instead.  Each
+run takes a sub-folder of its own so concurrent runs never collide.
 """
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse"
-    if root.startswith("file:"):
-        root = root[len("file:"):]
+    """The folder that the driver and all executors can read and write."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    root = tempfile.mkdtemp(prefix="rakbuku-")
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    path = os.path.join(shared_root(spark), "rakbuku-checkpoints")
-    sc.setCheckpointDir(path)
-    return path
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a job, under the shared root."""
-    return os.path.join(shared_root(spark), "rakbuku-runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_root(spark)}/rakbuku-runs/{purpose}-{uuid.uuid4().hex[:12]}"
