@@ -6,11 +6,12 @@ a component.  The result equals that of comparing all pairs, at the cost of a
 few shuffles:
 
 1. Documents with the same set are one text from here on.
-2. Of a set of n shingles, any partner shares at least one of the rarest
-   n - T + 1, where T = ceil(threshold * n) is the least overlap.  Texts that
-   meet in such a shingle are put in one candidate cluster by a star of edges,
-   never by all pairs.  Rarity comes from a bounded list of frequent shingles;
-   it only sets the order, so a shingle missing from it costs time, not links.
+2. Of a set of n shingles, a partner shares at least T = ceil(threshold * n).
+   So only texts of which T shingles occur in other texts too can link at all,
+   and any partner shares one of the rarest (shared - T + 1) of these.  Texts
+   that meet in such a shingle are put in one candidate cluster by a star of
+   edges, never by all pairs.  To count the texts of every shingle, all
+   shingles travel once, packed: many to a row, 8 bytes each.
 3. Each cluster's most connected text, its hub, is compared with all others of
    the cluster.  Those that link with it need no comparison among themselves,
    as they are already connected.
@@ -44,8 +45,10 @@ from rakbuku.operators.components import component_roots
 from rakbuku.sources.workspace import ensure_checkpoint_dir
 
 SIMILARITY_PERCENT, WIDTH = 80, 5
-#: Most frequent shingles whose order is known, and shingles of all texts in one block of a search.
-FREQUENT, BLOCK_SHINGLES = 100_000, 4_000_000
+#: Shingles of all texts in one block of a search; characters whose shingles are counted by one call.
+BLOCK_SHINGLES, GROUP_CHARS = 4_000_000, 16_000_000
+#: Buckets of ids by which most texts without a candidate are left out before a join; so many are broadcast at most.
+ID_BUCKETS = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,61 +75,84 @@ def links(common: np.ndarray, n: int, sizes: np.ndarray, percent: int) -> np.nda
     return 100 * common >= percent * (n + sizes - common)
 
 
-def _sets(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """(id, shingles) with the sorted hashes as 8-byte integers."""
+def _sizes(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
+    """(id, n, digest): size and digest of each set; no digest for an empty one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(t, width).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
+            sets = [shingles(t, width) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([_digest(s) if len(s) else None for s in sets], pa.binary())], ["id", "n", "digest"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(run, f"id {kind}, shingles binary")
+    return docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(run, f"id {kind}, n long, digest binary")
 
 
-def frequent_shingles(docs: DataFrame, text_col: str, width: int, most: int = FREQUENT) -> np.ndarray:
-    """The shingles of the most texts, rarest first; at most ``most``."""
+def _digest(own: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(own.tobytes())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = set(batch.column(0).to_pylist())
-            values, counts = np.unique(np.concatenate([shingles(t, width) for t in texts] or [np.empty(0, np.uint64)]),
-                                       return_counts=True)
-            often = counts > 2
-            yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])],
-                                             ["shingle", "n"])
 
-    rows = (docs.select(text_col).mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "shingle").limit(most).toPandas())
-    return rows["shingle"].to_numpy(np.int64).view(np.uint64)[::-1]
+def shared_shingles(docs: DataFrame, text_col: str, width: int, groups: int) -> DataFrame:
+    """(digest, shingle, texts): the shingles of each distinct set that other sets have too, and how many have them.
 
+    Shingles are dealt to ``groups`` by hash and told apart by 48 more bits.  Should two be taken for
+    one, that makes a candidate more, which a later comparison rejects.
+    """
 
-def _rare_part(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
-    """(id, n, digest, rare): size and digest of each set, and the shingles that any partner shares one of."""
-    frequent = frequent_shingles(docs, text_col, width)
-    order = np.argsort(frequent)
-    sent = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, place = sent.value
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, digests, rare = [], [], []
-            for text in batch.column(1).to_pylist():
+            sets = {}
+            for text in set(batch.column(0).to_pylist()):
                 own = shingles(text, width)
-                n.append(len(own))
-                digests.append(xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None)
-                take = len(own) - least_overlap(len(own), percent) + 1 if len(own) else 0
-                if len(known) and take:
-                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                    own = own[np.argsort(np.where(known[at] == own, place[at], -1), kind="stable")]
-                rare.append(own[:take].view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(rare, pa.list_(pa.int64()))], ["id", "n", "digest", "rare"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(
-        run, f"id {kind}, n long, digest binary, rare array<long>")
+                if len(own):
+                    sets[_digest(own)] = own
+            if not sets:
+                continue
+            values = np.concatenate(list(sets.values()))
+            owner = np.repeat(np.arange(len(sets), dtype=np.uint16 if len(sets) < 1 << 16 else np.uint32),
+                              [len(s) for s in sets.values()])
+            group = (values >> np.uint64(48)) * np.uint64(groups) >> np.uint64(16) if groups < 1 << 16 else (
+                values % np.uint64(groups))
+            order = np.argsort(group, kind="stable")
+            values, owner, group = values[order], owner[order], group[order]
+            digests = np.frombuffer(b"".join(sets), np.uint8).reshape(-1, 16)
+            rows = []
+            for part in np.split(np.arange(len(values)), np.flatnonzero(np.diff(group)) + 1):
+                there, place = np.unique(owner[part], return_inverse=True)
+                low = values[part].view(np.uint8).reshape(-1, 8)[:, :6]
+                rows.append((int(group[part[0]]), low.tobytes(), place.astype(owner.dtype).tobytes(),
+                             digests[there].tobytes()))
+            yield pa.RecordBatch.from_pydict(dict(zip(("part", "low", "owner", "digests"), zip(*rows))),
+                                             schema=pa.schema([("part", pa.int64()), ("low", pa.binary()),
+                                                               ("owner", pa.binary()), ("digests", pa.binary())]))
+
+    def count(table: pa.Table) -> pa.Table:
+        number: dict[bytes, int] = {}
+        lows, owners = [], []
+        for low, owner, digests in zip(*(table.column(c).to_pylist() for c in ("low", "owner", "digests"))):
+            known = np.array([number.setdefault(digests[i:i + 16], len(number)) for i in range(0, len(digests), 16)])
+            wide = np.zeros((len(low) // 6, 8), np.uint8)
+            wide[:, :6] = np.frombuffer(low, np.uint8).reshape(-1, 6)
+            lows.append(wide.view(np.int64).ravel())
+            owners.append(known[np.frombuffer(owner, np.uint16 if len(owner) == 2 * len(wide) else np.uint32)])
+        low, owner = np.concatenate(lows), np.concatenate(owners)
+        order = np.argsort(low)
+        same = low[order[1:]] == low[order[:-1]]
+        order = order[np.append(same, False) | np.append(False, same)]
+        order = order[np.lexsort((owner[order], low[order]))]
+        low, owner = low[order], owner[order]
+        first = np.append(True, (low[1:] != low[:-1]) | (owner[1:] != owner[:-1]))[: len(low)]
+        low, owner = low[first], owner[first]  # equal sets of several batches count once
+        _, place, texts = np.unique(low, return_inverse=True, return_counts=True)
+        texts = texts[place]
+        names = np.array(list(number), object)
+        return pa.table({"digest": pa.array(names[owner[texts > 1]], pa.binary()),
+                         "shingle": low[texts > 1] * groups + table.column("part")[0].as_py(),
+                         "texts": texts[texts > 1]})
+
+    return (docs.select(text_col).mapInArrow(pack, "part long, low binary, owner binary, digests binary")
+            .groupBy("part").applyInArrow(count, "digest binary, shingle long, texts long"))
 
 
 class Inverted:
@@ -196,20 +222,30 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row per document: id, n_shingles, component_id (smallest id reachable by links)."""
     ensure_checkpoint_dir(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
-    parts = _rare_part(docs, id_col, text_col, width, percent).checkpoint()
+    parts = _sizes(docs, id_col, text_col, width).checkpoint()
     usable = parts.where("id is not null and n > 0")
-    texts = usable.groupBy("digest").agg(F.min("id").alias("text"), F.min_by("rare", "id").alias("rare"))
-
-    # Texts that share a rare shingle, as a star around the smallest id; the hub's own row keeps its weight.
+    texts = usable.groupBy("digest").agg(F.min("id").alias("text"), F.first("n").alias("n"))
+    chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+
+    # Texts that share one of their rarest shared shingles, as a star around the smallest id.  The first
+    # text's own row is there too.
+    own, rarest = Window.partitionBy("digest"), Window.partitionBy("digest").orderBy("texts", "shingle")
+    needed = F.ceil(F.col("n") * percent / 100)
+    rare = (shared_shingles(docs, text_col, width, -(-chars // GROUP_CHARS) or 1).join(texts, "digest")
+            .withColumn("shared", F.count(F.lit(1)).over(own)).withColumn("nth", F.row_number().over(rarest))
+            .where(F.col("nth") <= F.col("shared") - needed + 1))
     same = Window.partitionBy("shingle")
-    stars = (texts.select("text", F.explode("rare").alias("shingle"))
-             .select("text", F.min("text").over(same).alias("first"), F.count(F.lit(1)).over(same).alias("met"))
+    stars = (rare.select("text", F.min("text").over(same).alias("first"), F.count(F.lit(1)).over(same).alias("met"))
              .where("met > 1").groupBy("first", "text").agg(F.sum("met").alias("met")).checkpoint())
     roots = component_roots(stars.select(F.col("text").alias("src"), F.col("first").alias("dst")))
     weights = stars.groupBy("text").agg(F.sum("met").alias("met"))
     clusters = (weights.join(roots, weights["text"] == roots["node"], "left")
                 .select(F.col("text").alias("_text"), F.coalesce("component", "text").alias("cluster"), "met"))
-    chosen = docs.join(clusters, docs[id_col] == clusters["_text"]).select("_text", "cluster", "met", text_col)
+    clusters = clusters.checkpoint()
+    bucket = F.pmod(F.xxhash64(id_col), F.lit(ID_BUCKETS))
+    buckets = clusters.select(F.pmod(F.xxhash64("_text"), F.lit(ID_BUCKETS)).alias("_bucket")).distinct()
+    some = docs.select(id_col, text_col).join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi")
+    chosen = some.join(clusters, some[id_col] == clusters["_text"]).select("_text", "cluster", "met", text_col)
     members = _with_sets(chosen, text_col, width, kind).checkpoint()
 
     hubs = (members.groupBy("cluster").agg(F.max_by("id", F.struct("met", "id")).alias("hub"),
