@@ -31,7 +31,7 @@ from rakbuku.llm.common import read
 #: What the vocabulary's texts were split by: contractions, words, numbers, signs and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces that a task remembers before it starts afresh, and characters encoded together.
-MAX_PIECES, SLICE_CHARS = 400_000, 16_000_000
+MAX_PIECES, SLICE_CHARS = 250_000, 2_000_000
 
 
 def default_ranks() -> str:
@@ -141,7 +141,7 @@ class TextEncoder:
         if len(self.pieces) > MAX_PIECES:
             self.forget()
         known, number = len(self.pieces), self.pieces.__getitem__
-        found = [np.array(list(map(number, self.split(t))), np.int64) for t in texts]
+        found = [np.array(list(map(number, self.split(t))), np.int32) for t in texts]
         new = [p.encode() for p in list(self.pieces)[known:]]
         if new:
             ids, counts = self.replay.encode(new)
