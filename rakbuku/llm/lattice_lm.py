@@ -86,12 +86,16 @@ def load_pieces(path: str) -> PieceModel:
 class Lattice:
     """Sums over all segmentations of many words at once."""
 
+    MASK = np.uint64((1 << 20) - 1)
+
     def __init__(self, model: PieceModel):
         self.model = model
         self.longest = max(map(len, model.pieces))
         hashes = np.array([self._hash(np.frombuffer(p, np.uint8)[None])[0] for p in model.pieces])
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
+        self.maybe = np.zeros(1 << 20, bool)  # rules out most substrings before the search
+        self.maybe[hashes & self.MASK] = True
 
     @staticmethod
     def _hash(columns: np.ndarray) -> np.ndarray:
@@ -109,10 +113,11 @@ class Lattice:
             for j in range(i, min(i + self.longest, text.shape[1])):
                 value = (value ^ (text[:, j].astype(np.uint64) + np.uint64(1))) * PRIME
                 value ^= value >> np.uint64(32)
-                at = np.minimum(np.searchsorted(self.hashes, value), len(self.hashes) - 1)
-                there = np.flatnonzero(self.hashes[at] == value)
-                if len(there):
-                    arcs[i, j + 1] = there, self.order[at[there]]
+                there = np.flatnonzero(self.maybe[value & self.MASK])
+                at = np.minimum(np.searchsorted(self.hashes, value[there]), len(self.hashes) - 1)
+                found = self.hashes[at] == value[there]
+                if found.any():
+                    arcs[i, j + 1] = there[found], self.order[at[found]]
         return arcs
 
     def _forward(self, text: np.ndarray, arcs: dict) -> np.ndarray:
@@ -178,6 +183,19 @@ def word_counts(docs: DataFrame, text_col: str = "text", learn: Column | None =
     return rows.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def least_count(counts: DataFrame, most: int) -> int:
+    """A count that at most ``most`` words reach, and nearly as many."""
+    step = F.floor(F.log2("n") * 16)  # a few hundred steps, whatever the counts
+    steps = counts.where("n > 0").groupBy(step.alias("s")).agg(F.count(F.lit(1)).alias("w"), F.min("n").alias("n"))
+    words, least = 0, 1 << 62
+    for row in sorted(steps.collect(), reverse=True):
+        words += row["w"]
+        if words > most:
+            break
+        least = row["n"]
+    return least
+
+
 def draws(weight: float, times: int) -> float:
     """Log of weight * (weight + 1) * ... over ``times`` draws."""
     return math.lgamma(weight + times) - math.lgamma(weight)
@@ -236,7 +254,7 @@ def score(docs: DataFrame, pieces: PieceModel, learn: Column, id_col: str = "doc
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(log / LN10)], ["word", "n", "log"])
 
     scored = counts.mapInArrow(likelihood, "word binary, n long, log double").checkpoint()
-    head = scored.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    head = scored.where(F.col("n") >= least_count(counts, frequent)).toPandas()
     known = spark.sparkContext.broadcast((dict(zip(head["word"].map(bytes), range(len(head)))),
                                           np.log10(head["n"].to_numpy() + ADDED), head["n"].to_numpy() > 0,
                                           head["log"].to_numpy()))
@@ -247,22 +265,21 @@ def score(docs: DataFrame, pieces: PieceModel, learn: Column, id_col: str = "doc
         for batch in batches:
             rows = {name: [] for name in ("id", "word", "times", "known", "base", "log")}
             for id_, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = words(text)
+                found = Counter(words(text))
                 at = np.fromiter((place.get(w, -1) for w in found), np.int64, len(found))
-                own = at[at >= 0]
-                drawn, times = np.unique(own, return_counts=True)
-                log = log_word * len(found) - draws(URN, len(found)) + float(logs[drawn[times == 1]].sum()) * LN10
-                log += np.log(URN) * int((times == 1).sum())
-                log += sum(draws(URN * 10 ** p, n) for p, n in zip(logs[drawn[times > 1]].tolist(),
-                                                                  times[times > 1].tolist()))
-                rare = Counter(w for w, i in zip(found, at.tolist()) if i < 0)
+                times = np.fromiter(found.values(), np.int64, len(found))
+                tokens, names, here, again = int(times.sum()), list(found), at >= 0, (at >= 0) & (times > 1)
+                rare = [(names[i], int(times[i])) for i in np.flatnonzero(at < 0)]
+                drawn = at[here & (times == 1)]
+                log = log_word * tokens - draws(URN, tokens) + logs[drawn].sum() * LN10 + len(drawn) * math.log(URN)
+                log += sum(draws(URN * 10 ** p, n) for p, n in zip(logs[at[again]].tolist(), times[again].tolist()))
                 rows["id"] += [id_] * (1 + len(rare))
-                rows["word"] += [None, *rare]
-                rows["times"] += [len(found) + 1, *rare.values()]
-                rows["known"] += [int(is_known[own].sum()), *[0] * len(rare)]
-                rows["base"] += [float(base[own].sum()), *[0.0] * len(rare)]
+                rows["word"] += [None, *[w for w, _ in rare]]
+                rows["times"] += [tokens + 1, *[n for _, n in rare]]
+                rows["known"] += [int(times[here] @ is_known[at[here]]), *[0] * len(rare)]
+                rows["base"] += [float(times[here] @ base[at[here]]), *[0.0] * len(rare)]
                 # Of a rare word drawn again, only the text's own share counts; the corpus's is next to nothing.
-                rows["log"] += [log / LN10, *[(np.log(URN) + math.lgamma(n)) / LN10 for n in rare.values()]]
+                rows["log"] += [float(log) / LN10, *[(math.log(URN) + math.lgamma(n)) / LN10 for _, n in rare]]
             yield pa.RecordBatch.from_pydict(
                 {k: pa.array(v, kinds[k]) for k, v in rows.items()})
 
