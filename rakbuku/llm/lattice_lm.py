@@ -91,7 +91,11 @@ class Lattice:
     def __init__(self, model: PieceModel):
         self.model = model
         self.longest = max(map(len, model.pieces))
-        hashes = np.array([self._hash(np.frombuffer(p, np.uint8)[None])[0] for p in model.pieces])
+        hashes, sizes = np.zeros(len(model.pieces), np.uint64), np.array([len(p) for p in model.pieces])
+        for size in np.unique(sizes):
+            same = np.flatnonzero(sizes == size)
+            raw = np.frombuffer(b"".join(model.pieces[i] for i in same), np.uint8)
+            hashes[same] = self._hash(raw.reshape(len(same), size))
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
         self.maybe = np.zeros(1 << 20, bool)  # rules out most substrings before the search
