@@ -80,8 +80,7 @@ def train(docs: DataFrame, templates: dict[str, list[str]], text_col: str = "tex
     variants = (given.select("family", F.explode(F.sequence(F.lit(-1), F.lit(4))).alias("gap"), F.col("_words").alias("w"))
                 .withColumn("_words", F.expr("filter(w, (x, i) -> gap < 0 or size(w) < 6 or i % 5 != gap)")).drop("w"))
     line = F.explode(F.split(F.col(text_col), "\n"))
-    ordinary = (docs.where(F.col(text_col).isNotNull()).limit(ORDINARY).select(line.alias("_p"))
-                .withColumn("_words", F.slice(_words(F.col("_p")), 1, ORDINARY_WORDS))
+    ordinary = (docs.select(line.alias("_p")).select(F.slice(_words(F.col("_p")), 1, ORDINARY_WORDS).alias("_words"))
                 .where(F.size("_words") > 0).where(~F.arrays_overlap("_words", F.lit(telling))).limit(ORDINARY)
                 .select(F.lit("none").alias("family"), F.lit(-1).alias("gap"), "_words"))
     names = ["none", *sorted(templates)]
