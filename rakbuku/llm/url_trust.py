@@ -56,28 +56,25 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
     """Personalised PageRank of several kinds at once.
 
     links(kind, src, dst, n), seeds(kind, host, weight above 0) -> (kind, host, score); the scores of a
-    kind add up to 1.  What a host without links would pass on goes back to the seeds.
+    kind add up to 1.  What a host without links would pass on goes back to the seeds; as that only
+    scales the seeds, it's left to the final division by the sum.
     """
     ensure_checkpoint_dir(links.sparkSession)
     out = links.groupBy("kind", "src").agg(F.sum("n").alias("all"))
     arcs = (links.join(out, ["kind", "src"])
             .select("kind", F.col("src").alias("host"), "dst", (damping * F.col("n") / F.col("all")).alias("part"))
             .checkpoint())
-    sums = seeds.groupBy("kind").agg(F.sum("weight").alias("sum"))
-    start = (seeds.join(F.broadcast(sums), "kind")  # one row for each kind
-             .select("kind", "host", (F.col("weight") / F.col("sum")).alias("seed")).checkpoint())
-    score, turn = start.withColumnRenamed("seed", "score"), 0
-    while True:
-        passed = (score.join(arcs, ["kind", "host"])
-                  .groupBy("kind", F.col("dst").alias("host")).agg(F.sum(F.col("score") * F.col("part")).alias("in")))
-        kept_back = passed.groupBy("kind").agg((1 - F.sum("in")).alias("back"))
-        back = start.join(F.broadcast(kept_back), "kind", "left").select(
-            "kind", "host", (F.col("seed") * F.coalesce("back", F.lit(1.0))).alias("in"))
-        new = passed.unionByName(back).groupBy("kind", "host").agg(F.sum("in").alias("score"))
-        turn += 1
-        if damping ** turn <= tolerance:  # all that is still to come adds up to no more than this
-            return new.checkpoint()
-        score = new if turn % ROUNDS_PER_CHECKPOINT else new.checkpoint()
+    start = seeds.select("kind", "host", F.col("weight").alias("score")).checkpoint()
+    score, turn = start, 0
+    while damping ** turn > tolerance:
+        passed = score.join(arcs, ["kind", "host"]).select("kind", F.col("dst").alias("host"),
+                                                           (F.col("score") * F.col("part")).alias("score"))
+        score, turn = passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score")), turn + 1
+        if turn % ROUNDS_PER_CHECKPOINT == 0:
+            score = score.checkpoint()
+    score = score.checkpoint()
+    sums = score.groupBy("kind").agg(F.sum("score").alias("sum"))  # one row for each kind
+    return score.join(F.broadcast(sums), "kind").select("kind", "host", (F.col("score") / F.col("sum")).alias("score"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url",
