@@ -45,8 +45,9 @@ from rakbuku.operators.components import component_roots
 from rakbuku.sources.workspace import ensure_checkpoint_dir
 
 SIMILARITY_PERCENT, WIDTH = 80, 5
-#: Shingles of all texts in one block of a search; characters whose shingles are counted by one call.
-BLOCK_SHINGLES, GROUP_CHARS = 4_000_000, 16_000_000
+#: Shingles of all texts in one block of a search; characters whose shingles are counted by one
+#: call; and shingles that are packed together.
+BLOCK_SHINGLES, GROUP_CHARS, PACKED = 4_000_000, 8_000_000, 1_000_000
 #: Buckets of ids by which most texts without a candidate are left out before a join; so many are broadcast at most.
 ID_BUCKETS = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -100,15 +101,21 @@ def shared_shingles(docs: DataFrame, text_col: str, width: int, groups: int) ->
     one, that makes a candidate more, which a later comparison rejects.
     """
 
+    def some_sets(texts: pa.Array) -> Iterator[dict[bytes, np.ndarray]]:
+        sets, held = {}, 0
+        for text in texts:
+            own = shingles(text.as_py(), width)
+            if len(own) and (digest := _digest(own)) not in sets:
+                sets[digest] = own
+                held += len(own)
+                if held >= PACKED:
+                    yield sets
+                    sets, held = {}, 0
+        if sets:
+            yield sets
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = {}
-            for text in set(batch.column(0).to_pylist()):
-                own = shingles(text, width)
-                if len(own):
-                    sets[_digest(own)] = own
-            if not sets:
-                continue
+        for sets in (part for batch in batches for part in some_sets(batch.column(0))):
             values = np.concatenate(list(sets.values()))
             owner = np.repeat(np.arange(len(sets), dtype=np.uint16 if len(sets) < 1 << 16 else np.uint32),
                               [len(s) for s in sets.values()])
