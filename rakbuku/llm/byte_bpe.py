@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from rakbuku.llm.common import read
 #: What the vocabulary's texts were split by: contractions, words, numbers, signs and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces that a task remembers before it starts afresh, and characters encoded together.
-MAX_PIECES, SLICE_CHARS = 250_000, 2_000_000
+MAX_PIECES, SLICE_CHARS = 150_000, 2_000_000
 
 
 def default_ranks() -> str:
@@ -129,8 +130,8 @@ class _Pieces(dict):
 class TextEncoder:
     """Encodes texts, remembering the ids of the pieces it has met."""
 
-    def __init__(self, tokens: list[bytes], pattern: str = PATTERN):
-        self.replay, self.split = MergeReplay(tokens), regex.compile(pattern).findall
+    def __init__(self, replay: MergeReplay, pattern: str = PATTERN):
+        self.replay, self.split = replay, regex.compile(pattern).findall
         self.forget()
 
     def forget(self) -> None:
@@ -156,33 +157,28 @@ class TextEncoder:
         return np.concatenate([np.empty(0, np.int32), *out]), np.array(sizes, np.int64)
 
 
-def _slices(texts: list[str]) -> Iterator[list[str]]:
-    part, chars = [], 0
-    for text in texts:
-        part.append(text)
-        chars += len(text)
-        if chars >= SLICE_CHARS:
-            yield part
-            part, chars = [], 0
-    yield part
+def _slices(batch: pa.RecordBatch, name: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Parts of a batch with their column ``name``, so large that only a little is held as Python objects."""
+    column = batch.column(batch.schema.get_field_index(name))
+    sizes = pc.fill_null(pc.binary_length(column) if pa.types.is_string(column.type) else pc.list_value_length(column), 0)
+    part = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64) // SLICE_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start), column.slice(start, end - start)
 
 
 def encode(docs: DataFrame, tokens: list[bytes], text_col: str = "text", ids_col: str = "ids",
            pattern: str = PATTERN) -> DataFrame:
     """``docs`` with the ids of each text; an older column of that name is replaced."""
     docs = docs.drop(ids_col)
-    sent = docs.sparkSession.sparkContext.broadcast(tokens)
+    sent = docs.sparkSession.sparkContext.broadcast(MergeReplay(tokens))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(sent.value, pattern)
         for batch in batches:
-            texts = [t or "" for t in batch.column(batch.schema.get_field_index(text_col)).to_pylist()]
-            done = 0
-            for part in _slices(texts):
-                ids, sizes = encoder.encode(part)
+            for rows, texts in _slices(batch, text_col):
+                ids, sizes = encoder.encode([t or "" for t in texts.to_pylist()])
                 column = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(ids))
-                rows = batch.slice(done, len(part))
-                done += len(part)
                 yield pa.RecordBatch.from_arrays([*rows.columns, column], [*rows.schema.names, ids_col])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))]))
@@ -196,10 +192,10 @@ def decode(docs: DataFrame, tokens: list[bytes], ids_col: str = "ids", bytes_col
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = sent.value.__getitem__
         for batch in batches:
-            lists = batch.column(batch.schema.get_field_index(ids_col))
-            texts = [b"".join(map(piece, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             [*batch.schema.names, bytes_col])
+            for rows, lists in _slices(batch, ids_col):
+                texts = [b"".join(map(piece, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in lists]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.binary())],
+                                                 [*rows.schema.names, bytes_col])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(bytes_col, T.BinaryType())]))
 
