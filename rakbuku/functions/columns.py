@@ -118,3 +118,8 @@ def sql_ident(name: str) -> str:
 def sql_string_array(values) -> str:
     """A Spark SQL ``array<string>`` literal of ``values`` (possibly empty)."""
     return "CAST(array(" + ", ".join(sql_string(v) for v in values) + ") AS array<string>)"
+
+
+def without_brackets(c: Column) -> Column:
+    """Text without its parts in square or round brackets; each kind closes only its own."""
+    return F.regexp_replace(c, r"\[[^\]]*\]|\([^)]*\)", "")

@@ -2,8 +2,10 @@
 
 ``global_rank`` numbers rows 1..n in a total order without pulling every row
 into one partition (which a window with no PARTITION BY would do): rows are
-range-partitioned and sorted, each partition is counted, and the per-partition
-offsets (one small row per partition) are joined back.
+range-partitioned, sorted and written to the checkpoint folder once, each
+partition is counted, and the per-partition offsets (one small row per
+partition) are joined back.  Counting and numbering read the same written rows,
+as a second sort may cut the partitions elsewhere.
 
 ``top_ties`` keeps, per group, every row that shares the best value: a
 rank()=1 window on a pre-aggregated frame.
@@ -22,13 +24,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rakbuku.sources.workspace import ensure_checkpoint_dir
+
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (must be a total order)."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     sorted_df = (df.orderBy(*order)
                  .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_mid", F.monotonically_increasing_id()))
+                 .withColumn("_mid", F.monotonically_increasing_id())
+                 .checkpoint())
     counts = (sorted_df.groupBy("_pid")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
               .collect())

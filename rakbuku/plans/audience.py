@@ -53,7 +53,7 @@ def contacts(t: Tables, by_area: bool = False, prefer_email: bool = False) -> Da
 
 def season_groups(t: Tables, season_start, season_end, last_allowed) -> DataFrame:
     """Per (member, area): lines, visits, sales, last date and season-purchase flag."""
-    lines = (t.retail_lines.where((C.pool_or_retail() == C.RETAIL_POOL) & C.non_blank("member_id"))
+    lines = (t.retail_lines.where((F.col("sales_pool") == C.RETAIL_POOL) & C.non_blank("member_id"))
              .select(F.trim("member_id").alias("member_id"), "area_id", "transaction_id", "net",
                      "transaction_date"))
     in_season = F.col("transaction_date").between(C.lit_date(season_start), C.lit_date(season_end))

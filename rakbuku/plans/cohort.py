@@ -8,8 +8,6 @@ customer has.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +20,9 @@ END = "2025-05-31"
 
 def activity(t: Tables, start_date=START, end_date=END) -> DataFrame:
     """Member receipts with created_at in [start 00:00, end 00:00] (timestamps as written)."""
-    lo = dt.datetime.combine(C.as_date(start_date), dt.time())
-    hi = dt.datetime.combine(C.as_date(end_date), dt.time())
-    h = (t.pos_header.where(F.col("created_at").between(F.lit(lo), F.lit(hi)))
+    lo = C.lit_date(start_date).cast("timestamp")
+    hi = C.lit_date(end_date).cast("timestamp")
+    h = (t.pos_header.where(F.col("created_at").between(lo, hi))
          .select(F.coalesce("cust_account", "description").alias("customer_id"), "area_id",
                  "store_id", F.to_date("created_at").alias("activity_date")))
     acc = (t.member_accounts.where(C.non_blank("member_id"))

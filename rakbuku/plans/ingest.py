@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rakbuku.functions import columns as C
 from rakbuku.sources.tables import SCHEMAS, Tables
+from rakbuku.sources.workspace import ensure_checkpoint_dir, path_exists
 
 REQUIRED = ("transaction_id", "transaction_date", "customer_id", "area_id", "item_id", "qty", "net")
 COLUMNS = [f.name for f in SCHEMAS["retail_lines"].fields]
@@ -37,9 +38,16 @@ def split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def publish(raw: DataFrame, table: str, quarantine: str) -> dict[str, int]:
     """Write clean lines by month and bad rows with reasons; return the counts."""
+    ensure_checkpoint_dir(raw.sparkSession)
     good, bad = split(raw)
-    (good.withColumn("month", F.date_format("transaction_date", "yyyy-MM"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table))
+    lines = good.withColumn("month", F.date_format("transaction_date", "yyyy-MM"))
+    if path_exists(raw.sparkSession, table):  # keep what earlier files brought for the same months
+        before = raw.sparkSession.read.schema(lines.schema).parquet(table)
+        before = before.join(lines.select("month").distinct(), "month", "left_semi")
+        lines = lines.unionByName(before).distinct()
+    # Written out before the months are replaced, as it is read from them.
+    (lines.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(table))
     bad.write.mode("overwrite").parquet(quarantine)
     counts = raw.agg(F.count(F.lit(1)).alias("read")).first()["read"]
     n_bad = bad.count()

@@ -2,7 +2,7 @@
 WITH lines AS (
   SELECT trim(member_id) AS member_id, area_id, transaction_id, net, transaction_date
   FROM retail_lines
-  WHERE coalesce(sales_pool, '001') = '001' AND coalesce(trim(member_id), '') <> ''
+  WHERE sales_pool = '001' AND coalesce(trim(member_id), '') <> ''
 ), g AS (
   SELECT member_id, area_id, count(*) AS transactions, count(DISTINCT transaction_id) AS visits,
          CAST(sum(net) AS DECIMAL(28,2)) AS total_sales, max(transaction_date) AS last_date,

@@ -6,7 +6,7 @@ WITH one AS (
     FROM member_accounts WHERE customer_name IS NOT NULL AND coalesce(trim(member_id), '') <> '') WHERE rn = 1
 ), c AS (
   SELECT member_id,
-         trim(regexp_replace(regexp_replace(customer_name, '[\[\(].*?[\]\)]', '', 'g'), '[\s\p{Z}]+', ' ', 'g')) AS s
+         trim(regexp_replace(regexp_replace(customer_name, '\[[^\]]*\]|\([^)]*\)', '', 'g'), '[\s\p{Z}]+', ' ', 'g')) AS s
   FROM one
 ), t AS (
   SELECT member_id,

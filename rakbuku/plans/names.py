@@ -19,9 +19,8 @@ from rakbuku.functions import columns as C
 from rakbuku.operators.ranking import top_one
 from rakbuku.plans.audience import profiles
 from rakbuku.sources.tables import Tables
-from rakbuku.sources.workspace import new_run_dir
+from rakbuku.sources.workspace import new_run_dir, path_exists
 
-BRACKETED = r"[\[\(].*?[\]\)]"
 VALID_NAME = r"^[A-Za-z0-9 .'\"-]*$"
 SEED = 42
 TEST_SHARE = 0.2
@@ -39,7 +38,7 @@ FROM (SELECT *, concat('^', lower(first_name), '$') AS w FROM __THIS__)
 
 
 def clean_name(c) -> F.Column:
-    s = F.regexp_replace(c, BRACKETED, "")
+    s = C.without_brackets(c)
     s = F.trim(F.regexp_replace(s, r"(?U)[\s\p{Z}]+", " "))
     return F.initcap(s)
 
@@ -120,7 +119,7 @@ def train(t: Tables, model_path: str | None = None) -> tuple[PipelineModel, Data
 
 
 def load_or_train(t: Tables, model_path: str | None) -> PipelineModel:
-    if model_path and os.path.exists(model_path):
+    if model_path and path_exists(t.spark, model_path):
         return PipelineModel.load(model_path)
     return train(t, model_path)[0]
 

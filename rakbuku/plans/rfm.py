@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rakbuku.functions import columns as C
 from rakbuku.operators.ranking import exact_percentiles, global_rank
 from rakbuku.sources.tables import Tables
+from rakbuku.sources.workspace import path_exists
 
 # Report date used when none is given: the day after the last business date.
 DEFAULT_AS_OF = dt.date(2025, 6, 1)
@@ -134,11 +135,16 @@ def with_partner_flag(df: DataFrame, t: Tables) -> DataFrame:
             .withColumn("is_partner", F.coalesce("is_partner", F.lit(0)).cast("int")))
 
 
+def whole_amount(c: str) -> F.Column:
+    """Amount without its fraction; what an int can't hold is reported as the largest int."""
+    return F.least(F.col(c), F.lit(2**31 - 1)).cast("int")
+
+
 def score_and_label(measured: DataFrame, t: Tables, trader_min_qty=TRADER_MIN_QTY,
                     trader_ratio=TRADER_RATIO) -> DataFrame:
     scored = fixed_scores(with_partner_flag(measured, t))
     return (scored.withColumn("status", status_of(trader_min_qty, trader_ratio))
-            .withColumn("monetary_int", F.col("monetary").cast("bigint")))
+            .withColumn("monetary_int", whole_amount("monetary")))
 
 
 SEGMENT_COLUMNS = ["member_id", "recency_days", "frequency", "monetary", "qty", "r_score",
@@ -205,7 +211,7 @@ def segments_by_email(t: Tables, end_date=None, start_date=None, as_of=None) ->
                .withColumn("is_partner", F.coalesce("is_partner", F.lit(0)).cast("int")))
     scored = fixed_scores(grouped).withColumn("status", status_of())
     return scored.select("member_id", "email", "recency_days", "frequency",
-                         F.col("monetary").cast("bigint").alias("monetary"), "qty",
+                         whole_amount("monetary").alias("monetary"), "qty",
                          "total_score", "status", "is_partner")
 
 
@@ -299,21 +305,16 @@ def write_history(t: Tables, first_month, last_month, path: str) -> list[dt.date
     A restarted run resumes at the first period not yet present.  Returns the
     periods written by this call.
     """
-    import os
-    done = set()
-    if os.path.isdir(path):
-        for name in os.listdir(path):
-            if name.startswith("period=") and os.path.exists(os.path.join(path, name, "_SUCCESS")):
-                done.add(dt.date.fromisoformat(name.split("=", 1)[1]))
     written = []
     m = C.as_date(first_month).replace(day=1)
     last = C.as_date(last_month).replace(day=1)
     while m <= last:
         nxt = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
         period = nxt - dt.timedelta(days=1)
-        if period not in done:
+        folder = f"{path}/period={period.isoformat()}"
+        if not path_exists(t.spark, f"{folder}/_SUCCESS"):
             part = segments(t, end_date=period).drop("period")
-            part.write.mode("overwrite").parquet(os.path.join(path, f"period={period.isoformat()}"))
+            part.write.mode("overwrite").parquet(folder)
             written.append(period)
         m = nxt
     return written

@@ -38,7 +38,7 @@ WITH periods AS (
   FROM base b LEFT JOIN partners p USING (member_id)
 )
 SELECT member_id, recency_days, frequency,
-       CAST(trunc(monetary) AS BIGINT) AS monetary,
+       CAST(least(trunc(monetary), 2147483647) AS INT) AS monetary,
        CAST(qty AS DECIMAL(28,2)) AS qty,
        r_score, f_score, m_score, r_score + f_score + m_score AS total_score,
        CASE

@@ -40,7 +40,7 @@ WITH lines AS (
        + CASE WHEN monetary < 200000 THEN 1 WHEN monetary <= 500000 THEN 2 ELSE 3 END AS total_score
   FROM scored
 )
-SELECT member_id, email, recency_days, frequency, CAST(trunc(monetary) AS BIGINT) AS monetary,
+SELECT member_id, email, recency_days, frequency, CAST(least(trunc(monetary), 2147483647) AS INT) AS monetary,
        CAST(qty AS DECIMAL(28,2)) AS qty, total_score,
        CASE
          WHEN is_partner = 1 OR (qty > 60 AND frequency < 0.12 * qty) THEN 'Trader'
