@@ -40,7 +40,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds the byte-level BPE ids, and whether they decode to the very text."""
     tokens = byte_bpe.load_ranks(byte_bpe.default_ranks())
-    coded = byte_bpe.decode(byte_bpe.encode(docs, tokens), tokens)
+    coded = byte_bpe.encode_and_decode(docs, tokens)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.withColumn("n_tokens", F.size("ids")).withColumn("decodes", same).drop("decoded")
 

@@ -167,44 +167,68 @@ def _slices(batch: pa.RecordBatch, name: str) -> Iterator[tuple[pa.RecordBatch,
         yield batch.slice(start, end - start), column.slice(start, end - start)
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def _encoded(batches: Batches, replay: MergeReplay, pattern: str, text_col: str, ids_col: str) -> Batches:
+    encoder = TextEncoder(replay, pattern)
+    for batch in batches:
+        for rows, texts in _slices(batch, text_col):
+            ids, sizes = encoder.encode([t or "" for t in texts.to_pylist()])
+            column = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([*rows.columns, column], [*rows.schema.names, ids_col])
+
+
+def _decoded(batches: Batches, tokens: list[bytes], ids_col: str, bytes_col: str) -> Batches:
+    for batch in batches:
+        for rows, lists in _slices(batch, ids_col):
+            texts = [b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else b""
+                     for ids in lists]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.binary())],
+                                             [*rows.schema.names, bytes_col])
+
+
+def _with(docs: DataFrame, **types: T.DataType) -> T.StructType:
+    return T.StructType([*docs.schema.fields, *(T.StructField(name, kind) for name, kind in types.items())])
+
+
+IDS = T.ArrayType(T.IntegerType())
+
+
 def encode(docs: DataFrame, tokens: list[bytes], text_col: str = "text", ids_col: str = "ids",
            pattern: str = PATTERN) -> DataFrame:
     """``docs`` with the ids of each text; an older column of that name is replaced."""
     docs = docs.drop(ids_col)
     sent = docs.sparkSession.sparkContext.broadcast(MergeReplay(tokens))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(sent.value, pattern)
-        for batch in batches:
-            for rows, texts in _slices(batch, text_col):
-                ids, sizes = encoder.encode([t or "" for t in texts.to_pylist()])
-                column = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*rows.columns, column], [*rows.schema.names, ids_col])
-
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(lambda batches: _encoded(batches, sent.value, pattern, text_col, ids_col),
+                           _with(docs, **{ids_col: IDS}))
 
 
 def decode(docs: DataFrame, tokens: list[bytes], ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the ids stand for; null ids give no bytes."""
     docs = docs.drop(bytes_col)
     sent = docs.sparkSession.sparkContext.broadcast(tokens)
+    return docs.mapInArrow(lambda batches: _decoded(batches, sent.value, ids_col, bytes_col),
+                           _with(docs, **{bytes_col: T.BinaryType()}))
+
+
+def encode_and_decode(docs: DataFrame, tokens: list[bytes], text_col: str = "text", ids_col: str = "ids",
+                      bytes_col: str = "decoded", pattern: str = PATTERN) -> DataFrame:
+    """``encode``, then ``decode``, in one Python process a task instead of two."""
+    docs = docs.drop(ids_col, bytes_col)
+    sent = docs.sparkSession.sparkContext.broadcast((MergeReplay(tokens), tokens))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = sent.value.__getitem__
-        for batch in batches:
-            for rows, lists in _slices(batch, ids_col):
-                texts = [b"".join(map(piece, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in lists]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.binary())],
-                                                 [*rows.schema.names, bytes_col])
+    def run(batches: Batches) -> Batches:
+        replay, known = sent.value
+        return _decoded(_encoded(batches, replay, pattern, text_col, ids_col), known, ids_col, bytes_col)
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(bytes_col, T.BinaryType())]))
+    return docs.mapInArrow(run, _with(docs, **{ids_col: IDS, bytes_col: T.BinaryType()}))
 
 
 def documents_token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Number and digest of every document's ids, and the digest of what they decode to."""
     tokens = load_ranks(ranks_path or default_ranks())
-    ids = encode(read(spark, data_dir, "documents").select("doc_id", "text"), tokens).drop("text")
-    return decode(ids, tokens).select(
+    return encode_and_decode(read(spark, data_dir, "documents").select("doc_id", "text"), tokens).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -101,7 +101,9 @@ def test_byte_bpe_equals_library_and_decodes(spark, docs):
     library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, special_tokens={},
                                 mergeable_ranks={t: i for i, t in enumerate(tokens)})
     odd = spark.createDataFrame([(1000, "aaaaaaa  \n\n é😀 <|endoftext|> it's 12345\x00", "", "", 0)], SCHEMA)
-    for r in byte_bpe.decode(byte_bpe.encode(docs.union(odd), tokens), tokens).collect():
+    rows = byte_bpe.encode_and_decode(docs.union(odd), tokens).collect()
+    assert rows == byte_bpe.decode(byte_bpe.encode(docs.union(odd), tokens), tokens).collect()
+    for r in rows:
         assert r.ids == library.encode_ordinary(r.text or "")
         assert bytes(r.decoded) == (r.text or "").encode()
 
