@@ -47,16 +47,20 @@ def accounts(t: Tables) -> DataFrame:
 
 
 def sales_lines(t: Tables, start_date, end_date, store_ids: Sequence[str] | None = None) -> DataFrame:
-    """Valid sale lines joined to their header, sign flipped so sales are positive."""
+    """Valid sale lines joined to their header, sign flipped so sales are positive.
+
+    Only lines of the chosen receipts are looked at for copies, on the partitioning that the join left.
+    """
     h = valid_headers(t, start_date, end_date).select(
         "transaction_id", "area_id", F.col("trans_date").alias("h_date"), "trans_time",
         F.col("store_id").alias("h_store"), "cust_account", "description", "comment")
     if store_ids is not None:
         h = h.where(F.col("h_store").isin(*store_ids))
-    ln = valid_lines(t).select("transaction_id", "area_id", "line_num", "item_id",
-                               (-F.col("qty")).alias("qty"), (-F.col("net_amount")).alias("net_amount"),
-                               F.col("trans_date").alias("l_date"), F.col("receipt_id").alias("l_receipt"))
-    return ln.join(h, ["transaction_id", "area_id"])
+    ln = t.pos_line.where(F.col("transaction_status").isin(*VALID_LINE)).select(
+        "transaction_id", "area_id", "line_num", "item_id",
+        (-F.col("qty")).alias("qty"), (-F.col("net_amount")).alias("net_amount"),
+        F.col("trans_date").alias("l_date"), F.col("receipt_id").alias("l_receipt"))
+    return ln.join(h, ["transaction_id", "area_id"]).dropDuplicates(["transaction_id", "area_id", "line_num"])
 
 
 def detail(t: Tables, start_date=FIRST_DAY, end_date=LAST_DAY, store_ids=None) -> DataFrame:

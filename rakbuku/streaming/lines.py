@@ -1,38 +1,28 @@
-"""Arriving sales lines as a stream, reduced to exact once-only deltas.
+"""Arriving tables as streams, and what is new in each micro-batch of them.
 
-Re-sent copies share (transaction_id, line_num), and every line of a
-transaction arrives within 60 days of its transaction date.  The dedupe state
-is spread over hash buckets of transaction ids and holds only the line and
-transaction keys of days the watermark -- 62 days behind the latest event --
-has not passed yet, so it stays bounded by two months of arrivals.  Each micro-batch emits, per
-transaction and (store, date, member), only what is new: new lines with
-their net and quantity, and a 1 the first time the transaction is seen.
+Spark's own streaming deduplication tells new keys from known ones.  Its state
+is spread by hash over the shuffle partitions and never forgets a key, so a
+copy counts once however late it comes and in whatever order files are read.
+The state grows with the number of keys; it is kept on disk by RocksDB unless
+the session names another state store.
 
-Downstream sinks fold these deltas into tables written per epoch, so a
-replayed epoch overwrites its own folder and never double-counts.
+Each micro-batch is folded to a small table under ``<table>/epoch=<id>``.  A
+replayed epoch overwrites its own folder, so a restart never counts twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from rakbuku.sources.tables import SCHEMAS, table_path
+from rakbuku.sources.workspace import is_file
 
-LATE_DAYS = 62
-# Transactions are spread over this many state buckets by hash of their id.
-BUCKETS = 64
-DELTA_SCHEMA = ("transaction_id string, store_id string, transaction_date date, member_id string, "
-                "new_lines long, new_net decimal(28,2), new_qty decimal(28,2), new_day_txn int, "
-                "new_member_txn int")
-STATE_SCHEMA = ("line_keys array<string>, line_dates array<date>, day_keys array<string>, "
-                "day_dates array<date>, member_keys array<string>, member_dates array<date>")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -41,76 +31,22 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int |
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(data_dir, name)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 
-def _first_seen(keys: pd.Series, seen: set) -> pd.Series:
-    """1 on the first row of each key not seen before, else 0."""
-    return ((~keys.isin(seen)) & (~keys.duplicated())).astype("int32")
+def start_fold(rows: DataFrame, keys: list[str], fold: Callable[[DataFrame], DataFrame], table: str,
+               checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Fold the first row of every key of a stream into ``table``, one folder per micro-batch."""
+    if rows.sparkSession.conf.get(STATE_STORE, None) is None:
+        rows.sparkSession.conf.set(STATE_STORE, ROCKSDB)
 
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        fold(batch).write.mode("overwrite").parquet(os.path.join(table, f"epoch={epoch_id}"))
 
-def _new_lines(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    keys = [list(x) for x in state.get] if state.exists else [[], [], [], [], [], []]
-    lk, ld, dk, dd, mk, md = keys
-    sep = "\x1f"
-    rows["line_key"] = rows["transaction_id"] + sep + rows["line_num"].astype(str)
-    rows = rows.drop_duplicates("line_key")
-    rows = rows[~rows["line_key"].isin(set(lk))]
-    out = None
-    if not rows.empty:
-        member = rows["member_id"].fillna("").str.strip()
-        rows["group_key"] = (rows["transaction_id"] + sep + rows["store_id"].astype(str) + sep
-                             + rows["transaction_date"].astype(str) + sep + rows["member_id"].fillna("\x00"))
-        rows["day_key"] = rows["transaction_id"] + sep + rows["store_id"].astype(str) + sep + \
-            rows["transaction_date"].astype(str)
-        rows["member_key"] = rows["transaction_id"] + sep + member
-        rows["new_day_txn"] = _first_seen(rows["day_key"], set(dk))
-        rows["new_member_txn"] = _first_seen(rows["member_key"], set(mk)) * (member != "").astype("int32")
-        out = rows.groupby("group_key", sort=False).agg(
-            transaction_id=("transaction_id", "first"), store_id=("store_id", "first"),
-            transaction_date=("transaction_date", "first"), member_id=("member_id", "first"),
-            new_lines=("line_key", "size"), new_net=("net", "sum"), new_qty=("qty", "sum"),
-            new_day_txn=("new_day_txn", "sum"), new_member_txn=("new_member_txn", "sum"))
-        lk += rows["line_key"].tolist()
-        ld += rows["transaction_date"].tolist()
-        fresh = rows[rows["new_day_txn"] == 1]
-        dk += fresh["day_key"].tolist()
-        dd += fresh["transaction_date"].tolist()
-        fresh = rows[rows["new_member_txn"] == 1]
-        mk += fresh["member_key"].tolist()
-        md += fresh["transaction_date"].tolist()
-    # Forget keys of days the watermark has passed: no more lines can arrive for them.
-    wm = state.getCurrentWatermarkMs()
-    if wm and wm > 0:
-        cut = (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=wm)).date()
-
-        def prune(k, d):
-            keep = [i for i, x in enumerate(d) if x >= cut]
-            return [k[i] for i in keep], [d[i] for i in keep]
-        lk, ld = prune(lk, ld)
-        dk, dd = prune(dk, dd)
-        mk, md = prune(mk, md)
-    state.update((lk, ld, dk, dd, mk, md))
-    if out is not None:
-        out["new_day_txn"] = out["new_day_txn"].astype("int32")
-        out["new_member_txn"] = out["new_member_txn"].astype("int32")
-        yield out.reset_index(drop=True)[["transaction_id", "store_id", "transaction_date", "member_id",
-                                          "new_lines", "new_net", "new_qty", "new_day_txn", "new_member_txn"]]
-
-
-def line_deltas(lines: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Streaming deltas of distinct lines and first-seen transactions (see module doc)."""
-    event = F.least(F.col("transaction_date"), F.to_date("loaded_at"))
-    staged = (lines.withColumn("event_ts", F.to_timestamp(event))
-              .withWatermark("event_ts", f"{LATE_DAYS} days")
-              .withColumn("bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)))
-              .select("bucket", "transaction_id", "line_num", "store_id", "transaction_date", "member_id",
-                      "net", "qty", "event_ts"))
-    return staged.groupBy("bucket").applyInPandasWithState(
-        _new_lines, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    writer = rows.dropDuplicates(keys).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**({"availableNow": True} if available_now else {"processingTime": "1 minute"})).start()
 
 
 def run_to_end(query) -> None:

@@ -1,10 +1,9 @@
 """Continuously maintained daily store sales and per-member purchase state.
 
-Both streams share the once-only line deltas of ``streaming.lines``.  Each
-micro-batch folds its deltas into a small per-key partial table written to
-``<table>/epoch=<id>`` (overwritten on replay, so exactly once together with
-the checkpoint); reading the table sums the partials per key, which is
-associative, so the result does not depend on batch boundaries.
+Each table is kept by two streams over the arriving sales lines: one adds up
+new lines, the other counts new transactions.  Reading a table sums what the
+micro-batches left per key, so the result depends neither on their bounds nor
+on the order in which lines arrive.
 """
 
 from __future__ import annotations
@@ -13,75 +12,83 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rakbuku.functions import columns as C
 from rakbuku.sources.workspace import new_run_dir
-from rakbuku.streaming.lines import line_deltas, read_stream, run_to_end
+from rakbuku.streaming.lines import read_stream, run_to_end, start_fold
 
 MONEY = "decimal(28,2)"
+LINE = ["transaction_id", "line_num"]
+DAY = ["store_id", "transaction_date"]
 
 
-def _epoch_writer(path: str, fold):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        fold(batch).write.mode("overwrite").parquet(os.path.join(path, f"epoch={epoch_id}"))
-    return write
+def _start(lines: DataFrame, keys: list[str], fold_lines, root: str, available_now: bool) -> list[StreamingQuery]:
+    def fold_transactions(new: DataFrame) -> DataFrame:
+        return new.groupBy(*keys).agg(F.count("transaction_id").alias("transactions"))
 
+    seen = lines.select(*keys, "transaction_id")
+    return [start_fold(lines, LINE, fold_lines, f"{root}/lines", f"{root}/checkpoints/lines", available_now),
+            start_fold(seen, seen.columns, fold_transactions, f"{root}/transactions",
+                       f"{root}/checkpoints/transactions", available_now)]
 
-def fold_daily(deltas: DataFrame) -> DataFrame:
-    return (deltas.groupBy("store_id", "transaction_date")
-            .agg(F.sum("new_lines").alias("lines"), F.sum("new_day_txn").cast("long").alias("transactions"),
-                 F.sum("new_net").cast(MONEY).alias("net"), F.sum("new_qty").cast(MONEY).alias("qty")))
 
+def _read(spark: SparkSession, root: str, part: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(root, part))
 
-def fold_members(deltas: DataFrame) -> DataFrame:
-    return (deltas.where(C.non_blank("member_id"))
-            .groupBy(F.trim("member_id").alias("member_id"))
-            .agg(F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date"),
-                 F.sum("new_member_txn").cast("long").alias("transactions"), F.sum("new_net").cast(MONEY).alias("net")))
 
+def start_daily_store_sales(lines: DataFrame, root: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Keep lines, transactions, net and quantity per store and day under ``root``."""
+    def fold(new: DataFrame) -> DataFrame:
+        return new.groupBy(*DAY).agg(F.count(F.lit(1)).alias("lines"), F.sum("net").cast(MONEY).alias("net"),
+                                     F.sum("qty").cast(MONEY).alias("qty"))
 
-def start_daily_store_sales(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    w = line_deltas(lines).writeStream.foreachBatch(_epoch_writer(table, fold_daily)).option(
-        "checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return _start(lines.select(*LINE, *DAY, "net", "qty"), DAY, fold, root, available_now)
 
 
-def start_member_activity(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    members = lines.where(C.non_blank("member_id"))
-    w = line_deltas(members).writeStream.foreachBatch(_epoch_writer(table, fold_members)).option(
-        "checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+def start_member_activity(lines: DataFrame, root: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Keep first and last purchase, transactions and net per member under ``root``."""
+    def fold(new: DataFrame) -> DataFrame:
+        return new.groupBy("member_id").agg(
+            F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date"),
+            F.sum("net").cast(MONEY).alias("net"))
 
+    members = (lines.where(C.non_blank("member_id"))
+               .select(*LINE, F.trim("member_id").alias("member_id"), "transaction_date", "net"))
+    return _start(members, ["member_id"], fold, root, available_now)
 
-def read_daily(spark: SparkSession, table: str) -> DataFrame:
-    parts = spark.read.parquet(table)
-    return (parts.groupBy("store_id", "transaction_date")
-            .agg(F.sum("lines").cast("long").alias("lines"), F.sum("transactions").cast("long").alias("transactions"),
-                 F.sum("net").cast(MONEY).alias("net"), F.sum("qty").cast(MONEY).alias("qty")))
 
+def read_daily(spark: SparkSession, root: str) -> DataFrame:
+    sums = _read(spark, root, "lines").groupBy(*DAY).agg(
+        F.sum("lines").alias("lines"), F.sum("net").cast(MONEY).alias("net"), F.sum("qty").cast(MONEY).alias("qty"))
+    counts = _read(spark, root, "transactions").groupBy(*DAY).agg(F.sum("transactions").alias("transactions"))
+    same_day = [sums[c].eqNullSafe(counts[c]) for c in DAY]
+    return sums.join(counts, same_day).select(*(sums[c] for c in DAY), "lines", "transactions", "net", "qty")
 
-def read_members(spark: SparkSession, table: str) -> DataFrame:
-    parts = spark.read.parquet(table)
-    return (parts.groupBy("member_id")
-            .agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
-                 F.sum("transactions").cast("long").alias("transactions"), F.sum("net").cast(MONEY).alias("net")))
 
+def read_members(spark: SparkSession, root: str) -> DataFrame:
+    sums = _read(spark, root, "lines").groupBy("member_id").agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+        F.sum("net").cast(MONEY).alias("net"))
+    counts = _read(spark, root, "transactions").groupBy("member_id").agg(F.sum("transactions").alias("transactions"))
+    return sums.join(counts, "member_id").select("member_id", "first_date", "last_date", "transactions", "net")
 
-# ---- registered queries ------------------------------------------------------
-
-def daily_store_sales_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    run = run_dir or new_run_dir(spark, "daily-store-sales")
-    q = start_daily_store_sales(read_stream(spark, data_dir, "retail_lines"),
-                                os.path.join(run, "table"), os.path.join(run, "checkpoint"))
-    run_to_end(q)
-    return read_daily(spark, os.path.join(run, "table"))
 
+# ---- registered queries ------------------------------------------------------
 
-def member_activity_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    run = run_dir or new_run_dir(spark, "member-activity")
-    q = start_member_activity(read_stream(spark, data_dir, "retail_lines"),
-                              os.path.join(run, "table"), os.path.join(run, "checkpoint"))
-    run_to_end(q)
-    return read_members(spark, os.path.join(run, "table"))
+def daily_store_sales_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """Daily sales per store after all lines that have arrived; a later run with the same ``run_dir`` goes on."""
+    root = run_dir or new_run_dir(spark, "daily-store-sales")
+    for query in start_daily_store_sales(read_stream(spark, data_dir, "retail_lines", max_files), root):
+        run_to_end(query)
+    return read_daily(spark, root)
+
+
+def member_activity_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    """Purchases per member after all lines that have arrived; a later run with the same ``run_dir`` goes on."""
+    root = run_dir or new_run_dir(spark, "member-activity")
+    for query in start_member_activity(read_stream(spark, data_dir, "retail_lines", max_files), root):
+        run_to_end(query)
+    return read_members(spark, root)

@@ -7,7 +7,8 @@ those needing a prediction with the saved name model and writes them to
 ``predictions/epoch=<id>``.  Epoch folders are overwritten on replay and the
 checkpoint records committed input, so a restart neither rescans it nor
 duplicates rows; reading keeps each member's latest prediction (an upsert by
-member).
+member).  A touched member that needs no prediction any more gets a row
+without one, which withdraws the earlier prediction.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ def score_batch(t: Tables, model: PipelineModel, batch: DataFrame, root: str, ep
     seen = spark.read.parquet(acc_dir).drop("epoch")
     touched = batch.where(C.non_blank("member_id")).select(F.trim("member_id").alias("m")).distinct()
     accounts = seen.join(touched, F.trim(seen["member_id"]) == touched["m"], "left_semi")
-    pred = names.predict(t, model, accounts).withColumn("epoch", F.lit(epoch_id))
+    pred = touched.join(names.predict(t, model, accounts), F.col("m") == F.col("member_id"), "left")
+    pred = pred.select(F.col("m").alias("member_id"), "predicted_gender")
     pred.write.mode("overwrite").parquet(os.path.join(root, "predictions", f"epoch={epoch_id}"))
 
 
@@ -48,7 +50,7 @@ def start_scoring(t: Tables, model: PipelineModel, accounts_stream: DataFrame, r
 def read_predictions(spark: SparkSession, root: str) -> DataFrame:
     p = spark.read.parquet(os.path.join(root, "predictions"))
     w = Window.partitionBy("member_id").orderBy(F.col("epoch").desc())
-    return (p.withColumn("_r", F.row_number().over(w)).where("_r = 1")
+    return (p.withColumn("_r", F.row_number().over(w)).where("_r = 1 and predicted_gender is not null")
             .select("member_id", "predicted_gender"))
 
 
