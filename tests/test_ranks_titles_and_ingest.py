@@ -1,13 +1,16 @@
 """Ranks over many partitions, title cleaning, component chains and repeated ingest, on made-up rows."""
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from rakbuku.operators.components import connected_components
+from rakbuku.operators.near_strings import near_pairs
 from rakbuku.operators.ranking import exact_percentiles, global_rank
 from rakbuku.plans import audience, ingest, rfm
-from rakbuku.plans.products import normalize_title
+from rakbuku.plans.products import canonical, normalize_title
 from rakbuku.sources.tables import SCHEMAS, Tables
 
 
@@ -33,6 +36,37 @@ def test_titles_close_each_bracket_with_its_own_kind_and_are_stable(spark):
     assert once.select(normalize_title(F.col("t")).alias("t")).collect() == once.collect()
 
 
+def changed_strings(seed=5):
+    """Random strings of 0 to 40 characters, each with copies that have a few characters put in, out or changed."""
+    r, found = random.Random(seed), {"", "a", "é😀"}
+    for _ in range(120):
+        base = [r.choice("abé ") for _ in range(r.randint(1, 40))]
+        for _ in range(4):
+            own = list(base)
+            for _ in range(r.randint(0, 1 + len(base) // 4)):
+                at = r.randrange(len(own) + 1)
+                own[at:at + r.randint(0, 1)] = r.choice(["", "a", "b", "😀"])
+            found.add("".join(own))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("similarity, cell", [(0.8, 1000), (0.8, 2), (0.55, 1000), (1.0, 1000)])
+def test_near_pairs_equal_brute_force(spark, similarity, cell):
+    strings = spark.createDataFrame([(s,) for s in changed_strings()], "s string")
+    a, b = strings.toDF("a").where("a != ''"), strings.toDF("b").where("b != ''")
+    distance = a.crossJoin(b).where("a < b").withColumn("d", F.levenshtein("a", "b"))
+    near = distance.where(F.col("d") * 100 <= F.greatest(F.length("a"), F.length("b")) * round(100 - 100 * similarity))
+    found = near_pairs(strings, "s", similarity, cell).collect()
+    assert {tuple(sorted(r)) for r in found} == {(r.a, r.b) for r in near.collect()}
+
+
+def test_every_near_title_gets_the_same_canonical_title(spark, sf001):
+    titles = canonical(Tables(spark, sf001)).select("title_norm", "canonical_title").distinct().cache()
+    a, b = titles.toDF("a", "for_a"), titles.toDF("b", "for_b")
+    near = a.crossJoin(b).where("a < b and 5 * levenshtein(a, b) <= greatest(length(a), length(b))").cache()
+    assert near.count() > 0 and near.where("for_a != for_b").count() == 0
+
+
 def line(number, **changed):
     row = dict(transaction_id=f"t{number}", line_num=1, transaction_date=dt.date(2024, 7, 1), member_id="m1",
                customer_id="c1", area_id="nsa", item_id="i", qty=1, net=600000, discount=0, promo_name=None,
