@@ -22,8 +22,8 @@ from rakbuku.sources.workspace import ensure_checkpoint_dir
 
 #: Share of a host's score that it passes on, what may be missing of all scores at the end, and how often lineage is cut.
 DAMPING, TOLERANCE, ROUNDS_PER_CHECKPOINT = 0.8, 0.01, 4
-#: Links to other hosts: an href with a scheme.
-LINK = r"""(?i)\bhref\s*=\s*["']?\s*([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
+#: Links that name a host: an href with a scheme, or one that starts with // and takes over the page's scheme.
+LINK = r"""(?i)\bhref\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -47,8 +47,9 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(src, dst, n): links between different hosts."""
     links = F.explode(F.regexp_extract_all(F.col(html_col), F.lit(LINK), F.lit(1)))
+    full = F.regexp_replace("link", "^//", "http://")  # whichever scheme, the host is the same
     return (pages.select(host_of(F.col(url_col)).alias("src"), links.alias("link"))
-            .select("src", host_of(F.col("link")).alias("dst")).where("src != '' and dst != '' and src != dst")
+            .select("src", host_of(full).alias("dst")).where("src != '' and dst != '' and src != dst")
             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")))
 
 

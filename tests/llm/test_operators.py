@@ -174,6 +174,13 @@ def test_url_rules_and_trust(spark):
                      7: ("", "", None, "allow")}
 
 
+def test_links_without_a_scheme_lead_to_other_hosts(spark):
+    html = """<a href="//Other.host/x?from=http://third.org/">x</a> <a href='//a.com'>a</a> <a href="/b//c.com/">b</a>
+              <a href=https://other.host/>y</a> <a href="?to=//d.com">d</a>"""
+    pages = spark.createDataFrame([("https://a.com/", html)], "url string, html string")
+    assert [tuple(r) for r in url_trust.host_links(pages).collect()] == [("a.com", "other.host", 2)]
+
+
 def test_chat_snapshots_collapse(spark):
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (2, 0, "user", "hi"), (3, 0, "user", "hi"),
             (3, 1, "assistant", "yes"), (4, 0, None, None), (5, 0, "user", "hi"), (5, 1, "user", "<|im_end|>"),
