@@ -188,6 +188,20 @@ def history(t: Tables, first_month, last_month) -> DataFrame:
                     "total_score", "status", "is_partner"))
 
 
+def status_by_store(scored: DataFrame, signups: DataFrame) -> DataFrame:
+    """Members of each status per period and acquiring store.
+
+    A member belongs to the store of its earliest sign-up that names one (ties:
+    smallest store id; undated sign-ups come last).  Members without one are left out.
+    """
+    store = C.trimmed("referral_from")
+    first = F.struct(F.col("signup_date").isNull(), "signup_date", store.alias("store_id"))
+    acquired = (signups.where(C.non_blank("referral_from"))
+                .groupBy(C.trimmed("member_id").alias("member_id")).agg(F.min(first)["store_id"].alias("store_id")))
+    return (scored.select("period", C.trimmed("member_id").alias("member_id"), "status").join(acquired, "member_id")
+            .groupBy("period", "store_id", "status").agg(F.count(F.lit(1)).alias("members")))
+
+
 def segments_by_email(t: Tables, end_date=None, start_date=None, as_of=None) -> DataFrame:
     """Legacy scoring grouped by (member, account email as stored)."""
     start, end = period_bounds(end_date, start_date, as_of)
@@ -370,3 +384,9 @@ def rfm_status_migration(spark: SparkSession, data_dir: str, end_a="2024-11-30",
 def rfm_monthly_history(spark: SparkSession, data_dir: str, first_month="2024-06-01",
                         last_month="2025-05-01") -> DataFrame:
     return history(Tables(spark, data_dir), first_month, last_month)
+
+
+def rfm_status_by_store_month(spark: SparkSession, data_dir: str, first_month="2024-06-01",
+                              last_month="2025-05-01") -> DataFrame:
+    t = Tables(spark, data_dir)
+    return status_by_store(history(t, first_month, last_month), t.member_signups)

@@ -110,3 +110,16 @@ def test_global_rank_is_consecutive(spark):
     by_rank = sorted(ranked, key=lambda r: r["r"])
     assert [(r["g"], r["id"]) for r in by_rank] == sorted(((r["g"], r["id"]) for r in ranked),
                                                           key=lambda x: (-x[0], x[1]))
+
+
+def test_members_count_once_for_the_store_of_their_first_signup(spark):
+    # Members and sign-ups are made up for the test.
+    scored = spark.createDataFrame([("2024-06-30", "a", "Gold"), ("2024-07-31", "a", "Silver"), ("2024-06-30", "b", "Gold"),
+                                    ("2024-06-30", "c", "Gold"), ("2024-06-30", "d", "Gold")],
+                                   "period string, member_id string, status string")
+    signups = spark.createDataFrame([(" a", "s2 ", "2024-01-02"), ("a", "s1", "2024-01-03"), ("a", " ", "2024-01-01"),
+                                     ("a", "s0", None), ("b", "s3", "2024-01-01"), ("b", "s2", "2024-01-01"),
+                                     ("b", "s2", "2024-01-01"), ("c", None, "2024-01-01"), (None, "s2", "2024-01-01")],
+                                    "member_id string, referral_from string, signup_date string")
+    found = {tuple(r) for r in rfm.status_by_store(scored, signups).collect()}
+    assert found == {("2024-06-30", "s2", "Gold", 2), ("2024-07-31", "s2", "Silver", 1)}
