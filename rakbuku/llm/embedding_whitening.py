@@ -169,17 +169,17 @@ def twisted_vectors(diagonal: np.ndarray, upper: np.ndarray, squares: np.ndarray
     columns: list[np.ndarray] = []
 
     def safe(x: float) -> float:
-        return x if abs(x) > tiny * EPS else tiny * EPS
+        return x if abs(x) > tiny * EPS else tiny * EPS  # no pivot is ever zero
 
     for square in squares:
         down, up, lower, higher = np.empty(n), np.empty(n), np.empty(n - 1), np.empty(n - 1)
-        down[0], up[-1] = -square, pivot[-1] - square
+        down[0], up[-1] = -square, safe(pivot[-1] - square)
         for i in range(n - 1):  # from the top
             lower[i] = pivot[i] * ratio[i] / safe(down[i] + pivot[i])
             down[i + 1] = lower[i] * ratio[i] * down[i] - square
         for i in range(n - 2, -1, -1):  # from the bottom
             share = pivot[i] / safe(pivot[i] * ratio[i] ** 2 + up[i + 1])
-            higher[i], up[i] = ratio[i] * share, up[i + 1] * share - square
+            higher[i], up[i] = ratio[i] * share, safe(up[i + 1] * share - square)
         for twist in np.argsort(np.abs(down + up + square), kind="stable"):
             z = np.zeros(n)
             z[twist] = 1
