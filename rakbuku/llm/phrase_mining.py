@@ -45,11 +45,11 @@ FIRST_REACH = 16
 #: Slots of each table that tasks hold.
 SLOTS = 1 << 22
 #: Different phrases that a task counts before it passes them on.
-HELD = 300_000
+HELD = 120_000
 #: Languages whose lookups a task remembers at a time.
 LANGS_HELD = 8
 #: Texts that a task takes apart at once, in bytes.
-SLICE = 4 << 20
+SLICE = 1 << 20
 
 BREAKS = re.compile(rb"[.,;:!?\n\x0b\x0c\r]+")
 BREAK = b"."  # can't be a word, as it ends a stretch
