@@ -71,6 +71,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("sales", _S), ("shop_name", _S),
     ),
     "labelled_names": _schema(("customer_name", _S), ("gender", _S)),
+    "account_changes": _schema(
+        ("change_id", _L), ("customer_id", _S), ("area_id", _S), ("member_id", _S),
+        ("customer_name", _S), ("gender", _S), ("modified_at", _TS),
+    ),
+    "export_lines": _schema(("file_name", _S), ("line_num", _L), ("line", _S)),
 }
 
 
