@@ -134,24 +134,19 @@ def confusion(t: Tables, model: PipelineModel) -> DataFrame:
             .select("label", "prediction", "rows", "share"))
 
 
-def members_to_score(t: Tables, accounts: DataFrame | None = None) -> DataFrame:
+def members_to_score(t: Tables) -> DataFrame:
     """Members whose profile gender is missing and whose cleaned name is valid."""
-    tt = t if accounts is None else _with_accounts(t, accounts)
-    prof = profiles(tt).where(F.col("gender").isNull()).select("member_id")
-    names = name_table(tt).where(F.col("valid") & F.col("first_name").isNotNull())
-    return names.join(prof, "member_id")
+    prof = profiles(t).where(F.col("gender").isNull()).select("member_id")
+    return name_table(t).where(F.col("valid") & F.col("first_name").isNotNull()).join(prof, "member_id")
 
 
-class _with_accounts(Tables):
-    def __init__(self, t: Tables, accounts: DataFrame):
-        super().__init__(t.spark, t.data_dir)
-        self._cache["member_accounts"] = accounts
+def with_gender(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """Rows that have a ``first_name``, with ``predicted_gender`` for it."""
+    return model.transform(rows).withColumn("predicted_gender", as_gender(F.col("prediction")))
 
 
-def predict(t: Tables, model: PipelineModel, accounts: DataFrame | None = None) -> DataFrame:
-    scored = model.transform(members_to_score(t, accounts))
-    return scored.select("member_id", F.col("name_clean").alias("name"),
-                         as_gender(F.col("prediction")).alias("predicted_gender"))
+def predict(t: Tables, model: PipelineModel) -> DataFrame:
+    return with_gender(members_to_score(t), model).select("member_id", F.col("name_clean").alias("name"), "predicted_gender")
 
 
 def write_predictions(pred: DataFrame, path: str, sample_path: str | None = None, sample_rows: int = 100) -> None:

@@ -1,58 +1,29 @@
-"""Keyed upsert of arriving sales lines: latest load wins per line key.
-
-Each micro-batch is reduced to one row per (transaction_id, line_num) -- the
-latest loaded_at -- and written to ``<table>/epoch=<id>`` (overwritten if the
-epoch is replayed; the checkpoint records committed epochs, so a restart
-resumes after the last committed batch).  Reading the table resolves every
-key to its row with the greatest loaded_at across epochs, a max-by that is
-associative, so the result does not depend on batch size or replays.
-``compact`` rewrites the resolved rows into one snapshot folder.
-"""
+"""Keyed upsert of arriving sales lines: the latest load of every line counts."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rakbuku.sources.workspace import new_run_dir
+from rakbuku.streaming import keyed
 from rakbuku.streaming.lines import read_stream, run_to_end
 
-KEY = ["transaction_id", "line_num"]
-COLUMNS = ["transaction_id", "line_num", "transaction_date", "member_id", "item_id", "qty", "net",
-           "store_id", "loaded_at"]
-
-
-def latest_per_key(df: DataFrame) -> DataFrame:
-    rest = [c for c in COLUMNS if c not in KEY]
-    best = F.max_by(F.struct(*rest), F.col("loaded_at"))
-    return df.groupBy(*KEY).agg(best.alias("_r")).select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in rest])
-
-
-def merge_batch(batch: DataFrame, table: str, epoch_id: int) -> None:
-    latest_per_key(batch.select(*COLUMNS)).write.mode("overwrite").parquet(
-        os.path.join(table, f"epoch={epoch_id}"))
+KEY = ("transaction_id", "line_num")
+VERSION = ("loaded_at",)
+COLUMNS = ("transaction_id", "line_num", "transaction_date", "member_id", "item_id", "qty", "net", "store_id",
+           "loaded_at")
 
 
 def start_upsert(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    w = (lines.writeStream.foreachBatch(lambda df, epoch: merge_batch(df, table, epoch))
-         .option("checkpointLocation", checkpoint))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return keyed.start(lines.select(*COLUMNS), lambda batch: batch, table, checkpoint, KEY, VERSION, available_now)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(table).select(*COLUMNS))
-
-
-def compact(spark: SparkSession, table: str, snapshot: str) -> None:
-    read_table(spark, table).write.mode("overwrite").parquet(snapshot)
+    return keyed.read(spark, table, KEY, VERSION).select(*COLUMNS)
 
 
-def retail_lines_upsert(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def retail_lines_upsert(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "retail-lines-upsert")
-    q = start_upsert(read_stream(spark, data_dir, "retail_lines"), os.path.join(run, "table"),
-                     os.path.join(run, "checkpoint"))
-    run_to_end(q)
-    return read_table(spark, os.path.join(run, "table"))
+    run_to_end(start_upsert(read_stream(spark, data_dir, "retail_lines", max_files), f"{run}/table", f"{run}/checkpoint"))
+    return read_table(spark, f"{run}/table")

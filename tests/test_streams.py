@@ -1,12 +1,14 @@
 """Streams over several files with copies, late lines and restarts. All rows are made up for the tests."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from rakbuku.sources.tables import SCHEMAS, Tables
-from rakbuku.streaming import sales, scoring
+from rakbuku.sources.tables import SCHEMAS
+from rakbuku.streaming import keyed, sales, scoring, upsert
 
 LINES = [("t1", 1, "m1", 1, 10), ("t1", 2, "m1", 1, 5), ("t2", 1, " m1 ", 9, 7), ("t3", 1, None, 1, 2),
          ("t4", 1, "m2", 200, 4), ("t5", 1, "m1", 3, 1)]
@@ -43,12 +45,76 @@ def test_sales_streams_count_copies_once_over_files_and_restarts(spark, scratch)
 
 
 def test_a_gender_that_arrives_later_withdraws_the_prediction(spark, scratch, monkeypatch):
-    monkeypatch.setattr(scoring.names, "predict", lambda t, model, accounts: accounts.groupBy("member_id").agg(
-        F.max("gender").alias("gender")).where("gender is null").select("member_id", F.lit("F").alias("predicted_gender")))
-    columns = "member_id string, gender string"
-    tables = Tables(spark, scratch)
-    for rows, expected in (([("a", None), ("b", None)], {"a", "b"}), ([("b", "Male"), ("c", None)], {"a", "c"})):
-        add_file(spark, scratch, "member_accounts", rows, columns)
-        stream = scoring.read_stream(spark, scratch, "member_accounts")
-        scoring.run_to_end(scoring.start_scoring(tables, None, stream, f"{scratch}/scores"))
+    monkeypatch.setattr(scoring.names, "with_gender", lambda rows, model: rows.withColumn("predicted_gender", F.lit("F")))
+    columns = "customer_id string, member_id string, gender string, customer_name string, area_id string"
+    for rows, expected in (([("1", "a", None), ("2", "b", None)], {"a", "b"}),
+                           ([("3", "b", "Male"), ("4", "c", None)], {"a", "c"})):
+        add_file(spark, scratch, "member_accounts", [(*row, "Ann", "x") for row in rows], columns)
+        stream = scoring.account_stream(spark, scratch)
+        scoring.run_to_end(scoring.start_scoring(stream, None, f"{scratch}/scores"))
         assert {r.member_id for r in scoring.read_predictions(spark, f"{scratch}/scores").collect()} == expected
+
+
+def by_first_letter(rows, model):
+    """Stands in for the name model: names up to M are F."""
+    return rows.withColumn("predicted_gender", F.when(F.lower("first_name") < "n", "F").otherwise("M"))
+
+
+def expected_predictions(accounts, changes):
+    """Latest values per account, then one prediction for each member without a usable gender."""
+    current = {a[:2]: a[2:] for a in accounts}
+    for change in sorted(changes, key=lambda c: (c[6], c[0])):
+        current[change[1:3]] = change[3:6]
+    members = {}
+    for account, (member, name, gender) in sorted(current.items()):
+        if member and member.strip():
+            members.setdefault(member.strip(), []).append((name, gender))
+    out = set()
+    for member, found in members.items():
+        name = (found[0][0] or "").strip()
+        if name and "#" not in name and not any((g or "").strip().upper() in scoring.USABLE for _, g in found):
+            out.add((member, name, "F" if name.lower() < "n" else "M"))
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_edits_in_any_order_with_copies_and_restarts(spark, scratch, monkeypatch, seed):
+    monkeypatch.setattr(scoring.names, "with_gender", by_first_letter)
+    monkeypatch.setattr(scoring.names, "load_or_train", lambda t, path: None)
+    monkeypatch.setattr(keyed.add, "__defaults__", (3,))
+    r = random.Random(seed)
+
+    def account():
+        return (r.choice(["m1", " m2", "m3", "m4", "m5", "", None]), r.choice(["Ann", " Zoe ", "Bob B", "Nn#", None, ""]),
+                r.choice([None, None, "U", " male", "F"]))
+
+    accounts = [(f"c{i}", r.choice("ab"), *account()) for i in range(12)]
+    start = dt.datetime(2024, 1, 1)
+    changes = [(i, f"c{r.randrange(15)}", r.choice("ab"), *account(), start + dt.timedelta(days=r.randrange(20)))
+               for i in range(40)]
+    arriving = changes + r.sample(changes, 8)
+    r.shuffle(arriving)
+    add_file(spark, scratch, "member_accounts", accounts,
+             "customer_id string, area_id string, member_id string, customer_name string, gender string")
+    for i in range(0, len(arriving), 8):
+        add_file(spark, scratch, "account_changes", arriving[i:i + 8], SCHEMAS["account_changes"])
+        if i % 24 == 8:  # a run over what is there so far; the next one goes on after it
+            scoring.gender_rescoring_stream(spark, scratch, run_dir=f"{scratch}/run", max_files=1)
+    done = scoring.gender_rescoring_stream(spark, scratch, run_dir=f"{scratch}/run", max_files=1)
+    assert {tuple(row) for row in done.collect()} == expected_predictions(accounts, changes)
+    once = scoring.gender_rescoring_stream(spark, scratch, run_dir=f"{scratch}/once")
+    assert {tuple(row) for row in once.collect()} == expected_predictions(accounts, changes)
+
+
+def test_lines_upserted_over_many_batches_and_snapshots(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed.add, "__defaults__", (2,))
+    columns = "transaction_id string, line_num int, qty decimal(18,2), loaded_at timestamp"
+    start, latest = dt.datetime(2024, 1, 1), {}
+    r = random.Random(4)
+    for day in r.sample(range(30), 7):
+        rows = [(f"t{r.randrange(6)}", 1, Decimal(day), start + dt.timedelta(days=day)) for _ in range(3)]
+        for key, _, qty, _ in rows:
+            latest[key] = max(latest.get(key, qty), qty)
+        add_file(spark, scratch, "retail_lines", rows, columns)
+    got = upsert.retail_lines_upsert(spark, scratch, f"{scratch}/run", max_files=1).collect()
+    assert {r.transaction_id: r.qty for r in got} == latest and len(got) == len(latest)
