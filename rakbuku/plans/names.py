@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +84,19 @@ def gender_pipeline() -> Pipeline:
     ])
 
 
+def forest_pipeline() -> Pipeline:
+    """Fifty small trees, each on its own 80% of the names.
+
+    Few hashed features, as every split chooses among the square root of their number.
+    """
+    return Pipeline(stages=[
+        SQLTransformer(statement=TOKENS_SQL),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=256, binary=True),
+        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50, maxDepth=5, bootstrap=False,
+                               subsamplingRate=0.8, featureSubsetStrategy="sqrt", minInstancesPerNode=10, seed=SEED),
+    ])
+
+
 def as_gender(c) -> F.Column:
     return F.when(c == 1.0, "F").otherwise("M")
 
@@ -108,11 +121,15 @@ def quality(scored: DataFrame) -> DataFrame:
     return out.select("label", "precision", "recall", "f1", "test_rows")
 
 
-def train(t: Tables, model_path: str | None = None) -> tuple[PipelineModel, DataFrame, str]:
-    """Fit on 80% of the labelled names, save the model, return (model, held-out quality, path)."""
+def train(t: Tables, model_path: str | None = None,
+          pipeline: Pipeline | None = None) -> tuple[PipelineModel, DataFrame, str]:
+    """Fit on 80% of the labelled names, save the model, return (model, held-out quality, path).
+
+    The held-out names are the same for every ``pipeline``, so models can be compared.
+    """
     data = labelled(t)
     train_rows, test_rows = data.randomSplit([1 - TEST_SHARE, TEST_SHARE], seed=SEED)
-    model = gender_pipeline().fit(train_rows)
+    model = (pipeline or gender_pipeline()).fit(train_rows)
     path = model_path or os.path.join(new_run_dir(t.spark, "gender-model"), "model")
     model.write().overwrite().save(path)
     return model, quality(model.transform(test_rows)), path
@@ -134,6 +151,13 @@ def confusion(t: Tables, model: PipelineModel) -> DataFrame:
             .select("label", "prediction", "rows", "share"))
 
 
+def train_forest(t: Tables, root: str) -> DataFrame:
+    """Fits the forest, saves it and its confusion counts below ``root``, and returns its held-out quality."""
+    model, held_out, _ = train(t, f"{root}/model", forest_pipeline())
+    confusion(t, model).write.mode("overwrite").parquet(f"{root}/confusion")
+    return held_out.na.fill(0)
+
+
 def members_to_score(t: Tables) -> DataFrame:
     """Members whose profile gender is missing and whose cleaned name is valid."""
     prof = profiles(t).where(F.col("gender").isNull()).select("member_id")
@@ -167,6 +191,10 @@ def gender_model_train(spark: SparkSession, data_dir: str, model_path: str | Non
     return train(Tables(spark, data_dir), model_path)[1]
 
 
+def gender_model_forest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return train_forest(Tables(spark, data_dir), root or new_run_dir(spark, "gender-forest"))
+
+
 def gender_model_metrics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     return confusion(t, load_or_train(t, model_path))
