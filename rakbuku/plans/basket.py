@@ -3,14 +3,14 @@
 Pair and set counting first collapses baskets to their distinct department
 sets with a weight (a map-side-combined aggregate), so pairs are generated
 once per distinct set, not once per receipt, and a hot set costs one row.
-Frequent sets of any size use ``pyspark.ml.fpm.FPGrowth``.
+Frequent sets grow level by level from those weighted sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +18,7 @@ from rakbuku.functions import columns as C
 from rakbuku.plans import pos
 from rakbuku.plans.rfm import partner_emails
 from rakbuku.sources.tables import Tables
+from rakbuku.sources.workspace import ensure_checkpoint_dir
 
 MONEY = "decimal(28,2)"
 MIN_SUPPORT = 0.00005
@@ -73,17 +74,33 @@ def pair_rules(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFram
 
 
 def itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT, max_size: int | None = None) -> DataFrame:
-    """Frequent department sets by FP-growth, filtered exactly on freq / N >= min_support."""
-    n = baskets.count()
-    if n == 0:
+    """Department sets in at least a share ``min_support`` of the baskets, none larger than ``max_size``.
+
+    Sets grow by one department at a time, in sorted order, and only from frequent
+    ones; growing ends at ``max_size``, so larger sets are never built.
+    """
+    ensure_checkpoint_dir(baskets.sparkSession)
+    sets = weighted_sets(baskets).checkpoint()
+    n = sets.agg(F.sum("w")).first()[0] or 0
+    grown = sets.select(F.array().cast("array<string>").alias("items"), F.array_sort("depts").alias("rest"), "w")
+    found, size = [], 0
+    while max_size is None or size < max_size:
+        size += 1
+        grown = grown.select("items", "rest", "w", F.posexplode("rest").alias("place", "next")).select(
+            F.array_append("items", F.col("next")).alias("items"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"), "w")
+        frequent = (grown.groupBy("items").agg(F.sum("w").alias("freq"))
+                    .where(F.col("freq") / F.lit(n) >= min_support).checkpoint())
+        if frequent.isEmpty():
+            break
+        found.append(frequent)
+        # Baskets that go on alike are one row from here on.
+        grown = (grown.where(F.size("rest") > 0).join(frequent.select("items"), "items", "left_semi")
+                 .groupBy("items", "rest").agg(F.sum("w").alias("w")).checkpoint())
+    if not found:
         return baskets.sparkSession.createDataFrame([], "items array<string>, size int, freq bigint, support double")
-    model = FPGrowth(itemsCol="depts", minSupport=min_support * (1 - 1e-9), minConfidence=1.0).fit(baskets)
-    f = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
-    f = f.withColumn("size", F.size("items").cast("int")).withColumn("support", F.col("freq") / F.lit(n))
-    f = f.where(F.col("freq") >= F.lit(min_support) * F.lit(n))
-    if max_size is not None:
-        f = f.where(F.col("size") <= max_size)
-    return f.select("items", "size", "freq", "support")
+    return reduce(DataFrame.union, found).select(
+        "items", F.size("items").alias("size"), "freq", (F.col("freq") / F.lit(n)).alias("support"))
 
 
 def member_item_pairs(t: Tables, start_date=ITEMS_START, end_date=ITEMS_END,
