@@ -48,7 +48,9 @@ def publish(raw: DataFrame, table: str, quarantine: str) -> dict[str, int]:
     # Written out before the months are replaced, as it is read from them.
     (lines.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(table))
-    bad.write.mode("overwrite").parquet(quarantine)
+    # Rows of earlier files stay, and rows that are there already don't come twice.
+    known = raw.sparkSession.read.schema(bad.schema).parquet(quarantine) if path_exists(raw.sparkSession, quarantine) else None
+    (bad.subtract(known).checkpoint() if known else bad.distinct()).write.mode("append").parquet(quarantine)
     counts = raw.agg(F.count(F.lit(1)).alias("read")).first()["read"]
     n_bad = bad.count()
     n_clean = good.count()

@@ -83,6 +83,15 @@ def test_a_second_file_of_a_month_adds_to_the_first(spark, scratch):
     assert sorted(r.transaction_id for r in found.collect()) == ["t1", "t2", "t3"]
 
 
+def test_the_quarantine_keeps_bad_rows_of_earlier_files(spark, scratch):
+    files = [[line(1, item_id=None), line(2)], [line(3, customer_id=None), line(3, customer_id=None)], [line(4)]]
+    for rows in (*files, files[1]):
+        counts = ingest.publish(spark.createDataFrame(rows, SCHEMAS["retail_lines"]), f"{scratch}/lines", f"{scratch}/bad")
+    found = [(r.transaction_id, r.reason) for r in spark.read.parquet(f"{scratch}/bad").collect()]
+    assert sorted(found) == [("t1", "missing item_id"), ("t3", "missing customer_id")]
+    assert counts == {"read": 2, "clean": 0, "quarantined": 2, "duplicate": 0}
+
+
 def test_lapsed_lists_leave_lines_without_a_channel_out(spark):
     tables = Tables(spark, "")
     tables._cache["retail_lines"] = spark.createDataFrame([line(1), line(2, sales_pool=None)], SCHEMAS["retail_lines"])
