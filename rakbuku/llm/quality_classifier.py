@@ -10,7 +10,9 @@ haven't seen and weighted to the labels' true shares.
 Training uses a bounded sample of labelled rows (``TRAIN_ROWS`` a label), the
 only part of the work that ever reaches the driver.  Scoring reads every
 document whole.  A null text counts as empty; an empty text has no
-compressed difference and gets the curve's value at zero.
+compressed difference and gets the curve's value at zero.  Where a label has
+fewer than two usable texts, nothing is learnt and nothing speaks against any
+document: all score 1.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -52,9 +54,10 @@ class Scorer:
 
     def __init__(self, model: QualityModel):
         self.model = model
+        self.learnt = bool(model.good and model.bad)
         self.compressors = [zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(d),
                                                      write_content_size=False, write_dict_id=False)
-                            for d in (model.good, model.bad)]
+                            for d in (model.good, model.bad) if self.learnt]
 
     def difference(self, text: str | None) -> float:
         """Bytes that the good dictionary saves over the bad one, for each byte of text; 0 without text."""
@@ -63,6 +66,8 @@ class Scorer:
         return (bad - good) / max(sum(map(len, blocks)), 1)
 
     def score(self, text: str | None) -> float:
+        if not self.learnt:
+            return 1.0
         z = self.model.slope * self.difference(text) + self.model.offset
         return 1 / (1 + math.exp(-min(max(z, -500), 500)))
 
@@ -98,8 +103,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "quality", rows: int = TRAIN_ROWS) -> QualityModel:
     """Fit on at most ``rows`` texts of each label (1 good, 0 bad), chosen by a hash of the id.
 
-    Half of them make the dictionaries, the other half the curve.  Raises
-    ValueError if a label has fewer than two usable texts.
+    Half of them make the dictionaries, the other half the curve.
     """
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_good")).where(
         "_id is not null and _good in (0, 1)")
@@ -115,7 +119,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     for label in (1, 0):
         mine = texts[texts["_good"] == label]["_text"].tolist()
         if len(mine) < 2:
-            raise ValueError(f"only {len(mine)} usable texts with label {label}")
+            return QualityModel(b"", b"", 0.0, 0.0)
         dictionaries[label] = _dictionary(mine[::2])
         held += [(t, label == 1) for t in mine[1::2]]
     probe = Scorer(QualityModel(dictionaries[1], dictionaries[0], 1.0, 0.0))

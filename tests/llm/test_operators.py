@@ -122,6 +122,27 @@ def test_mixture_reads_all_and_keeps_to_the_limit(spark, nothing):
     assert source_mixing.mix(nothing).count() == 0
 
 
+def test_mixture_keeps_columns_and_a_budget(spark):
+    rows = spark.range(1000).select(
+        F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.lit("mine").alias("_source"), F.lit(7).alias("mix_note"),
+        F.lit(0).alias("_row"), F.when(F.col("id") < 800, "large").otherwise("small").alias("source"), F.lit(9).alias("mix_pass"))
+    mixed = source_mixing.mix(rows, entropy=0.6, budget_tokens=1200, slice_rows=100)
+    assert mixed.columns == [*rows.columns[:-1], "mix_pass", "mix_block", "mix_order", "mix_weight"]
+    found = mixed.collect()
+    assert {(r._source, r.mix_note, r._row, r.mix_pass) for r in found} == {("mine", 7, 0, 0)}
+    assert abs(4 * len(found) - 1200) <= 8  # every text has three words and its end
+    weight = {r.source: r.mix_weight for r in found}
+    assert abs(sum(r.source == "small" for r in found) / len(found) - weight["small"]) < 0.01
+    assert -sum(w * __import__("math").log(w) for w in weight.values()) == pytest.approx(0.6, abs=1e-4)
+
+
+def test_quality_without_labels_or_documents(spark, nothing, docs):
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    model = quality_classifier.train(docs, none)
+    assert {r.score for r in quality_classifier.score(docs, model).collect()} == {1.0}
+    assert quality_classifier.score(nothing, quality_classifier.train(nothing, none)).collect() == []
+
+
 def test_likelihood_sums_all_segmentations():
     model = lattice_lm.PieceModel([b" ", b"a", b"b", b" a", b"ab", b" ab"],
                                   __import__("numpy").log([0.1, 0.2, 0.1, 0.2, 0.3, 0.1]))
