@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import pytest
 import tiktoken
@@ -213,10 +214,50 @@ def test_chat_snapshots_collapse(spark):
     assert found[5][2].count("<|im_end|>") == 2
 
 
-def test_licences_of_known_and_unknown_families(spark, sf001):
-    ordinary = spark.read.parquet(f"{sf001}/documents.parquet")
-    model = licence_scan.train(ordinary, licence_scan.load_templates())
-    rows = [(1, "Some words.\nReleased under the MIT License.\nEnd"), (2, "The cat sat on the mat."), (3, None),
+def wrapped(text, mark="# ", width=60):
+    """A notice as it stands at the top of a source file."""
+    return "\n".join(mark + line for line in textwrap.wrap(text, width))
+
+
+@pytest.fixture(scope="module")
+def licences(spark, sf001):
+    templates = licence_scan.load_templates()
+    return templates, licence_scan.train(spark.read.parquet(f"{sf001}/documents.parquet"), templates)
+
+
+def families(spark, model, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for r in licence_scan.scan(rows, model).collect():
+        found.setdefault(r.doc_id, []).append(r.family)
+    return [found.get(i, []) for i in range(len(texts))]
+
+
+def test_licences_of_known_and_unknown_families(spark, licences):
+    _, model = licences
+    rows = [(1, "Some words that are much longer than a line of a file ever is, " * 3 + "\nReleased under the MIT License.\n\nEnd"),
+            (2, "The cat sat on the mat."), (3, None),
             (4, "This work is licensed under the GNU General Public License, version 3.")]
     found = licence_scan.scan(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(1, 1, "MIT"), (4, 0, "GPL")}
+    assert licence_scan.scan(spark.createDataFrame([], "doc_id long, text string"), model).collect() == []
+
+
+def test_wrapped_licences(spark, licences):
+    templates, model = licences
+    whole = [(family, wrapped(text, mark)) for family in ("MIT", "BSD", "Apache-2.0", "GPL") for text in templates[family]
+             for mark in ("# ", " * ", "")]
+    found = families(spark, model, [f"import os\n\n{text}\n\nprint(os.name)" for _, text in whole])
+    assert [f for (family, text), f in zip(whole, found) if f != [family]] == []
+
+
+def test_other_licences_and_other_meanings(spark, licences):
+    _, model = licences
+    other = ["This tool is distributed under the terms of the ISC licence.", "Released under the Ruby license."]
+    assert families(spark, model, other) == [["unknown"], ["unknown"]]
+    assert families(spark, model, ["SPDX-License-Identifier: BSD-3-Clause",
+                                   "Dieses Bild ist lizenziert unter einer Creative Commons Namensnennung 4.0 International Lizenz."]
+                    ) == [["BSD"], ["CC-BY"]]
+    plain = ["My brother got his driving licence in June.", "They asked for permission to park, free of charge.",
+             "He forgot the license plate in the garage.", "The software runs on any computer.", ""]
+    assert families(spark, model, plain) == [[]] * 5
