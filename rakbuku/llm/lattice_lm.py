@@ -47,6 +47,8 @@ FREQUENT_WORDS, ROUNDS, ADDED = 200_000, 2, 0.1
 URN = 1000.0
 #: Distinct words that a task counts before it passes them on, and words worked on together.
 HELD_WORDS, TOGETHER = 400_000, 4_000
+#: Bytes from which a word is worked on alone, as text without blanks is one long word; and its places taken at once.
+LONG, STRETCH = 512, 1 << 16
 PRIME = np.uint64(0x100000001B3)
 LN10 = math.log(10)
 
@@ -131,26 +133,59 @@ class Lattice:
             total[j, there] = np.logaddexp(total[j, there], total[i, there] + self.model.logs[piece])
         return total
 
+    def _long(self, word: bytes) -> float:
+        """Natural log probability of one long word, in time and memory that grow with its length alone."""
+        text = np.frombuffer(b" " + word, np.uint8)
+        ahead, shift = [1.0], 0.0  # probabilities of the places from here on, all divided by exp(shift)
+        for first in range(0, len(text), STRETCH):
+            count = min(STRETCH, len(text) - first)
+            value, arcs = np.zeros(count, np.uint64), []
+            for size in range(1, min(self.longest, len(text) - first) + 1):
+                value = value[: len(text) - first - size + 1]
+                value = (value ^ (text[first + size - 1: first + size - 1 + len(value)].astype(np.uint64) + np.uint64(1))) * PRIME
+                value ^= value >> np.uint64(32)
+                there = np.flatnonzero(self.maybe[value & self.MASK])
+                at = np.minimum(np.searchsorted(self.hashes, value[there]), len(self.hashes) - 1)
+                found = self.hashes[at] == value[there]
+                arcs.append((there[found], there[found] + size, self.model.logs[self.order[at[found]]]))
+            start, end, logs = (np.concatenate(part) for part in zip(*arcs))
+            order = np.argsort(start, kind="stable")
+            bounds = np.searchsorted(start[order], np.arange(count + 1)).tolist()
+            end, weight = end[order].tolist(), np.exp(logs[order]).tolist()
+            ahead += [0.0] * (count + self.longest + 1 - len(ahead))
+            for i in range(count):
+                here = ahead[i]
+                if here < 1e-100:  # no place further on is much likelier than this one
+                    ahead[i: i + self.longest + 1] = [p / here for p in ahead[i: i + self.longest + 1]]
+                    shift, here = shift + math.log(here), 1.0
+                for k in range(bounds[i], bounds[i + 1]):
+                    ahead[end[k]] += here * weight[k]
+            ahead = ahead[count:]
+        return math.log(ahead[0]) + shift
+
     def _by_length(self, found: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Texts of one length together, with their places in ``found``."""
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         order = np.argsort(sizes, kind="stable")
         for same in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
             for part in np.split(same, range(TOGETHER, len(same), TOGETHER)):
                 if len(part):
-                    raw = np.frombuffer(b"".join(b" " + found[k] for k in part), np.uint8)
+                    raw = np.frombuffer(b"".join(found[k] for k in part), np.uint8)
                     yield part, raw.reshape(len(part), -1)
 
     def log_probabilities(self, found: list[bytes]) -> np.ndarray:
         """Natural log probability of each word."""
-        out = np.zeros(len(found))
-        for part, text in self._by_length(found):
-            out[part] = self._forward(text, self._arcs(text))[-1]
+        out = np.array([self._long(word) if len(word) >= LONG else 0.0 for word in found])
+        short = np.array([k for k, word in enumerate(found) if len(word) < LONG], np.int64)
+        for part, text in self._by_length([b" " + found[k] for k in short]):
+            out[short[part]] = self._forward(text, self._arcs(text))[-1]
         return out
 
     def expected_counts(self, found: list[bytes]) -> np.ndarray:
-        """How often each piece is expected in the words together."""
+        """How often each piece is expected in the words together; long words are taken in parts."""
         out = np.zeros(len(self.model.pieces))
-        for part, text in self._by_length(found):
+        parts = [whole[i:i + LONG] for whole in (b" " + word for word in found) for i in range(0, len(whole), LONG)]
+        for _, text in self._by_length(parts):
             arcs = self._arcs(text)
             ahead = self._forward(text, arcs)
             back = np.full_like(ahead, -np.inf)

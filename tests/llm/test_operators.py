@@ -8,6 +8,7 @@ import os
 import random
 import re
 import textwrap
+import time
 
 import pytest
 import tiktoken
@@ -152,6 +153,27 @@ def test_likelihood_sums_all_segmentations():
     assert [round(2.718281828459045 ** x, 9) for x in found] == [round(x, 9) for x in by_hand]
 
 
+def test_long_words_get_the_same_likelihood_as_in_one_go(monkeypatch):
+    r = random.Random(2)
+    pieces = [b" "] + [bytes([b]) for b in b"abc"] + [bytes(r.choices(b"abc", k=k)) for k in (2, 3, 4, 7) for _ in range(6)]
+    pieces = list(dict.fromkeys(pieces))
+    model = lattice_lm.PieceModel(pieces, __import__("numpy").log([1 / len(pieces)] * len(pieces)))
+    found = [bytes(r.choices(b"abc", k=k)) for k in (1, 40, 300, 500, 500)]
+    whole = lattice_lm.Lattice(model).log_probabilities(found)
+    monkeypatch.setattr(lattice_lm, "LONG", 30)
+    monkeypatch.setattr(lattice_lm, "STRETCH", 64)
+    assert lattice_lm.Lattice(model).log_probabilities(found) == pytest.approx(whole, rel=1e-12)
+
+
+def test_a_long_text_without_blanks(spark):
+    pieces = lattice_lm.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    r = random.Random(1)
+    text = "".join(r.choices("日本語のテキストには空白がありません", k=330_000))  # about 1 MB
+    started = time.monotonic()
+    row = lattice_lm.score(spark.createDataFrame([(1, text)], "doc_id long, text string"), pieces, F.lit(True)).first()
+    assert row.n_tokens == 2 and row.score < 0 and time.monotonic() - started < 60
+
+
 def test_likelihood_of_documents(docs, nothing):
     pieces = lattice_lm.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     found = {r.doc_id: r for r in lattice_lm.score(docs, pieces, F.col("doc_id") % 4 != 0).collect()}
