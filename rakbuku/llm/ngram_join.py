@@ -11,7 +11,9 @@ few shuffles:
    and any partner shares one of the rarest (shared - T + 1) of these.  Texts
    that meet in such a shingle are put in one candidate cluster by a star of
    edges, never by all pairs.  To count the texts of every shingle, all
-   shingles travel once, packed: many to a row, 8 bytes each.
+   shingles travel once, packed: many to a row, 8 bytes each.  Shingles that a
+   sample shows to be common aren't counted but ranked by the sample, which
+   any fixed order allows; so their texts need not meet in one task.
 3. Each cluster's most connected text, its hub, is compared with all others of
    the cluster.  Those that link with it need no comparison among themselves,
    as they are already connected.
@@ -48,6 +50,8 @@ SIMILARITY_PERCENT, WIDTH = 80, 5
 #: Shingles of all texts in one block of a search; characters whose shingles are counted by one
 #: call; and shingles that are packed together.
 BLOCK_SHINGLES, GROUP_CHARS, PACKED = 4_000_000, 8_000_000, 1_000_000
+#: Texts in the sample, about, and the share of them that makes a shingle common.
+SAMPLED, COMMON = 5000, 0.01
 #: Buckets of ids by which most texts without a candidate are left out before a join; so many are broadcast at most.
 ID_BUCKETS = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -94,9 +98,29 @@ def _digest(own: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(own.tobytes())
 
 
-def shared_shingles(docs: DataFrame, text_col: str, width: int, groups: int) -> DataFrame:
+def common_shingles(docs: DataFrame, text_col: str, width: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many of the ``rows`` texts have, sorted, and about how many have each."""
+    share = min(1.0, SAMPLED / max(rows, 1))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(t, width) for t in batch.column(0).to_pylist()]
+            found, n = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["shingle", "n"])
+
+    found = (docs.where(F.rand(7) < share).select(text_col).mapInArrow(count, "shingle long, n long")
+             .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= max(2, COMMON * share * rows)).toArrow())
+    values = found["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(values)
+    return values[order], (found["n"].to_numpy()[order] / share).astype(np.int64)
+
+
+def shared_shingles(docs: DataFrame, text_col: str, width: int, groups: int,
+                    common: tuple[np.ndarray, np.ndarray] = (np.empty(0, np.uint64), np.empty(0, np.int64))) -> DataFrame:
     """(digest, shingle, texts): the shingles of each distinct set that other sets have too, and how many have them.
 
+    Those that are ``common`` are told apart by their place there, below 0, and are dealt to groups by set.
+
     Shingles are dealt to ``groups`` by hash and told apart by 48 more bits.  Should two be taken for
     one, that makes a candidate more, which a later comparison rejects.
     """
@@ -121,9 +145,15 @@ def shared_shingles(docs: DataFrame, text_col: str, width: int, groups: int) ->
                               [len(s) for s in sets.values()])
             group = (values >> np.uint64(48)) * np.uint64(groups) >> np.uint64(16) if groups < 1 << 16 else (
                 values % np.uint64(groups))
+            group, digests = group.astype(np.int64), np.frombuffer(b"".join(sets), np.uint8).reshape(-1, 16)
+            if len(common[0]):
+                place = np.minimum(np.searchsorted(common[0], values), len(common[0]) - 1)
+                known = np.flatnonzero(common[0][place] == values)
+                values[known] = place[known]
+                by_set = digests.copy().view(np.uint64)[:, 0] % np.uint64(groups)
+                group[known] = -1 - by_set[owner[known]].astype(np.int64)
             order = np.argsort(group, kind="stable")
             values, owner, group = values[order], owner[order], group[order]
-            digests = np.frombuffer(b"".join(sets), np.uint8).reshape(-1, 16)
             rows = []
             for part in np.split(np.arange(len(values)), np.flatnonzero(np.diff(group)) + 1):
                 there, place = np.unique(owner[part], return_inverse=True)
@@ -144,6 +174,10 @@ def shared_shingles(docs: DataFrame, text_col: str, width: int, groups: int) ->
             lows.append(wide.view(np.int64).ravel())
             owners.append(known[np.frombuffer(owner, np.uint16 if len(owner) == 2 * len(wide) else np.uint32)])
         low, owner = np.concatenate(lows), np.concatenate(owners)
+        part, names = table.column("part")[0].as_py(), np.array(list(number), object)
+        if part < 0:
+            low, owner = np.unique(np.stack([low, owner]), axis=1)  # equal sets of several batches count once
+            return pa.table({"digest": pa.array(names[owner], pa.binary()), "shingle": -1 - low, "texts": common[1][low]})
         order = np.argsort(low)
         same = low[order[1:]] == low[order[:-1]]
         order = order[np.append(same, False) | np.append(False, same)]
@@ -153,9 +187,8 @@ def shared_shingles(docs: DataFrame, text_col: str, width: int, groups: int) ->
         low, owner = low[first], owner[first]  # equal sets of several batches count once
         _, place, texts = np.unique(low, return_inverse=True, return_counts=True)
         texts = texts[place]
-        names = np.array(list(number), object)
         return pa.table({"digest": pa.array(names[owner[texts > 1]], pa.binary()),
-                         "shingle": low[texts > 1] * groups + table.column("part")[0].as_py(),
+                         "shingle": low[texts > 1] * groups + part,
                          "texts": texts[texts > 1]})
 
     return (docs.select(text_col).mapInArrow(pack, "part long, low binary, owner binary, digests binary")
@@ -232,18 +265,19 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     parts = _sizes(docs, id_col, text_col, width).checkpoint()
     usable = parts.where("id is not null and n > 0")
     texts = usable.groupBy("digest").agg(F.min("id").alias("text"), F.first("n").alias("n"))
-    chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+    rows, chars = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length(text_col)), F.lit(0))).first()
+    common = common_shingles(docs, text_col, width, rows)
 
     # Texts that share one of their rarest shared shingles, as a star around the smallest id.  The first
     # text's own row is there too.
     own, rarest = Window.partitionBy("digest"), Window.partitionBy("digest").orderBy("texts", "shingle")
     needed = F.ceil(F.col("n") * percent / 100)
-    rare = (shared_shingles(docs, text_col, width, -(-chars // GROUP_CHARS) or 1).join(texts, "digest")
+    rare = (shared_shingles(docs, text_col, width, -(-chars // GROUP_CHARS) or 1, common).join(texts, "digest")
             .withColumn("shared", F.count(F.lit(1)).over(own)).withColumn("nth", F.row_number().over(rarest))
             .where(F.col("nth") <= F.col("shared") - needed + 1))
-    same = Window.partitionBy("shingle")
-    stars = (rare.select("text", F.min("text").over(same).alias("first"), F.count(F.lit(1)).over(same).alias("met"))
-             .where("met > 1").groupBy("first", "text").agg(F.sum("met").alias("met")).checkpoint())
+    rare = rare.select("shingle", "text").checkpoint()
+    meetings = rare.groupBy("shingle").agg(F.min("text").alias("first"), F.count(F.lit(1)).alias("met")).where("met > 1")
+    stars = rare.join(meetings, "shingle").groupBy("first", "text").agg(F.sum("met").alias("met")).checkpoint()
     roots = component_roots(stars.select(F.col("text").alias("src"), F.col("first").alias("dst")))
     weights = stars.groupBy("text").agg(F.sum("met").alias("met"))
     clusters = (weights.join(roots, weights["text"] == roots["node"], "left")

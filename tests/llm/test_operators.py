@@ -74,8 +74,9 @@ def test_exact_duplicates_keep_one_of_repeated_rows(spark, nothing):
     assert exact_dedup.exact_duplicates(nothing).count() == 0
 
 
-@pytest.mark.parametrize("block", [4_000_000, 150])
-def test_similar_components_equal_brute_force(docs, block):
+@pytest.mark.parametrize("block, common", [(4_000_000, 0.01), (4_000_000, 0.2), (150, 10)])
+def test_similar_components_equal_brute_force(docs, monkeypatch, block, common):
+    monkeypatch.setattr(ngram_join, "COMMON", common)  # from nearly all shingles to none
     sets = {}
     for i, text, *_ in near_copies():
         w = words(text)
