@@ -46,16 +46,20 @@ def weighted_sets(baskets: DataFrame) -> DataFrame:
     return baskets.groupBy("depts").agg(F.count(F.lit(1)).alias("w"))
 
 
+def department_pairs() -> F.Column:
+    """All pairs (a, b) of a basket's departments, a before b."""
+    return F.flatten(F.transform(
+        F.sequence(F.lit(1), F.size("depts")),
+        lambda i: F.transform(F.filter(F.sequence(F.lit(1), F.size("depts")), lambda j: j > i),
+                              lambda j: F.struct(F.element_at("depts", i).alias("a"), F.element_at("depts", j).alias("b")))))
+
+
 def pair_rules(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     sets = weighted_sets(baskets)
     n = sets.agg(F.sum("w").alias("n"))
     singles = (sets.select(F.explode("depts").alias("item"), "w")
                .groupBy("item").agg(F.sum("w").alias("cnt")))
-    pairs = sets.select("w", F.explode(F.flatten(F.transform(
-        F.sequence(F.lit(1), F.size("depts")),
-        lambda i: F.transform(F.filter(F.sequence(F.lit(1), F.size("depts")), lambda j: j > i),
-                              lambda j: F.struct(F.element_at("depts", i).alias("a"),
-                                                 F.element_at("depts", j).alias("b")))))).alias("p"))
+    pairs = sets.select("w", F.explode(department_pairs()).alias("p"))
     counts = (pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
               .agg(F.sum("w").alias("both")))
     sa = singles.select(F.col("item").alias("a"), F.col("cnt").alias("cnt_a"))
@@ -73,6 +77,29 @@ def pair_rules(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFram
     ).orderBy(F.col("lift").desc(), "antecedent", "consequent")
 
 
+def store_pair_rules(t: Tables, start_date=START, end_date=END, division: str = "Books",
+                     min_support: float = MIN_SUPPORT) -> DataFrame:
+    """``pair_rules`` for every store by itself, all in one pass; stores need no row in ``outlets``."""
+    cat = (t.catalog.where((F.lower("div_name") == division.lower()) & F.col("dept_name").isNotNull())
+           .select("item_id", "area_id", "dept_name").dropDuplicates(["item_id", "area_id"]))
+    baskets = (pos.sales_lines(t, start_date, end_date).join(cat, ["item_id", "area_id"])
+               .groupBy(F.col("h_store").alias("store_id"), "transaction_id")
+               .agg(F.array_sort(F.collect_set("dept_name")).alias("depts")))
+    sets = baskets.groupBy("store_id", "depts").agg(F.count(F.lit(1)).alias("w"))
+    n = sets.groupBy("store_id").agg(F.sum("w").alias("n"))
+    single = sets.select("store_id", F.explode("depts").alias("item"), "w").groupBy("store_id", "item").agg(F.sum("w").alias("cnt"))
+    pairs = (sets.select("store_id", "w", F.explode(department_pairs()).alias("p")).groupBy("store_id", "p.a", "p.b")
+             .agg(F.sum("w").alias("both")))
+    r = (pairs.join(single.select("store_id", F.col("item").alias("a"), F.col("cnt").alias("cnt_a")), ["store_id", "a"])
+         .join(single.select("store_id", F.col("item").alias("b"), F.col("cnt").alias("cnt_b")), ["store_id", "b"])
+         .join(n, "store_id").withColumn("support", F.col("both") / F.col("n")).where(F.col("support") >= min_support))
+    a_first = F.col("cnt_a") <= F.col("cnt_b")
+    return r.select("store_id", F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("antecedent"),
+                    F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("consequent"), "support",
+                    (F.col("both") / F.least("cnt_a", "cnt_b")).alias("confidence"),
+                    (F.col("both") * F.col("n") / (F.col("cnt_a") * F.col("cnt_b"))).alias("lift"))
+
+
 def itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT, max_size: int | None = None) -> DataFrame:
     """Department sets in at least a share ``min_support`` of the baskets, none larger than ``max_size``.
 
@@ -176,6 +203,11 @@ def basket_pair_rules(spark: SparkSession, data_dir: str, start_date=START, end_
     return pair_rules(b, min_support)
 
 
+def basket_pair_rules_by_store(spark: SparkSession, data_dir: str, start_date=START, end_date=END,
+                               division: str = "Books", min_support: float = MIN_SUPPORT) -> DataFrame:
+    return store_pair_rules(Tables(spark, data_dir), start_date, end_date, division, min_support)
+
+
 def frequent_itemsets(spark: SparkSession, data_dir: str, start_date=START, end_date=END,
                       store_name_pattern: str = "", division: str = "Books",
                       min_support: float = MIN_SUPPORT, max_size: int | None = None) -> DataFrame:

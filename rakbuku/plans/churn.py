@@ -8,13 +8,17 @@ store, so one store never reads another's figures).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rakbuku.functions import columns as C
 from rakbuku.plans.pos import POSTED, SALE_TYPES, VALID_LINE
+from rakbuku.plans.rfm import DEFAULT_AS_OF, partner_members
 from rakbuku.sources.tables import Tables
 
+PARTNERLESS_START, PARTNERLESS_NEW_START, PARTNERLESS_FIRST_MONTH = "2022-12-01", "2023-05-01", "2023-06"
 START = "2023-01-01"
 END = "2025-05-31"
 
@@ -45,16 +49,22 @@ def qualifying_lines(t: Tables, start_date=None, end_date=None) -> DataFrame:
             .join(ln, "transaction_id"))
 
 
-def active_members(t: Tables, start_date=START, end_date=END) -> DataFrame:
+def active_members(t: Tables, start_date=START, end_date=END, without: DataFrame | None = None) -> DataFrame:
+    """``without`` lists members to leave out."""
     q = qualifying_lines(t, start_date, end_date)
+    if without is not None:
+        q = q.join(without, "member_id", "left_anti")
     return (q.select(C.month_key("h_date").alias("month"), "store_id", "store_name",
                      F.col("cust_account").alias("customer_id")).distinct()
             .groupBy("month", "store_id", "store_name")
             .agg(F.count(F.lit(1)).alias("active_members")))
 
 
-def new_members(t: Tables, new_start=START, new_end=END) -> DataFrame:
+def new_members(t: Tables, new_start=START, new_end=END, without: DataFrame | None = None) -> DataFrame:
+    """``without`` lists members to leave out."""
     q = qualifying_lines(t)
+    if without is not None:
+        q = q.join(without, "member_id", "left_anti")
     first = (q.groupBy("member_id", "store_id", "store_name")
              .agg(F.min(F.least("h_date", "l_date")).alias("first_date"))
              .where(F.col("first_date").between(C.lit_date(new_start), C.lit_date(new_end))))
@@ -66,6 +76,17 @@ def churn(t: Tables, start_date=START, end_date=END, new_start=START, new_end=EN
     return combine(active_members(t, start_date, end_date), new_members(t, new_start, new_end))
 
 
+def closed_months(t: Tables, as_of=DEFAULT_AS_OF, start_date=PARTNERLESS_START, new_start=PARTNERLESS_NEW_START,
+                  first_month: str = PARTNERLESS_FIRST_MONTH) -> DataFrame:
+    """Churn without registered partners, up to the last month that was over at ``as_of``.
+
+    Months before ``first_month`` only supply the opening of the next one.
+    """
+    end, partners = C.as_date(as_of).replace(day=1) - dt.timedelta(days=1), partner_members(t)
+    table = combine(active_members(t, start_date, end, partners), new_members(t, new_start, end, partners))
+    return table.where(F.concat_ws("-", "year", "month_number") >= first_month)
+
+
 def combine(active: DataFrame, new: DataFrame) -> DataFrame:
     """Churn table from monthly active (closing) and new members per store."""
     a = active.withColumnRenamed("store_name", "a_name")
@@ -126,5 +147,10 @@ def monthly_churn(spark: SparkSession, data_dir: str, start_date=START, end_date
     return churn(Tables(spark, data_dir), start_date, end_date, new_start, new_end)
 
 
+def monthly_churn_no_partners(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, start_date=PARTNERLESS_START,
+                              new_start=PARTNERLESS_NEW_START, first_month: str = PARTNERLESS_FIRST_MONTH) -> DataFrame:
+    return closed_months(Tables(spark, data_dir), as_of, start_date, new_start, first_month)
+
+
 def active_members_approx(spark: SparkSession, data_dir: str, start_date=START, end_date=END) -> DataFrame:
     return active_members_approx_counts(Tables(spark, data_dir), start_date, end_date)

@@ -31,6 +31,8 @@ WINDOW_DAYS = 730
 # per unit, is treated as a reseller ("Trader").
 TRADER_MIN_QTY = 60
 TRADER_RATIO = 0.12
+# What can become of registered partners when they aren't to count as traders, and their own status.
+PARTNER_MODES, PARTNER_STATUS = ("excluded", "own_status"), "Mitra"
 # Percentile cut-offs of the percentile-based scoring.
 LOW_Q, HIGH_Q = 0.3333, 0.6666
 
@@ -143,8 +145,7 @@ def whole_amount(c: str) -> F.Column:
 def score_and_label(measured: DataFrame, t: Tables, trader_min_qty=TRADER_MIN_QTY,
                     trader_ratio=TRADER_RATIO) -> DataFrame:
     scored = fixed_scores(with_partner_flag(measured, t))
-    return (scored.withColumn("status", status_of(trader_min_qty, trader_ratio))
-            .withColumn("monetary_int", whole_amount("monetary")))
+    return scored.withColumn("status", status_of(trader_min_qty, trader_ratio))
 
 
 SEGMENT_COLUMNS = ["member_id", "recency_days", "frequency", "monetary", "qty", "r_score",
@@ -157,8 +158,16 @@ def segments(t: Tables, end_date=None, start_date=None, as_of=None,
     start, end = period_bounds(end_date, start_date, as_of)
     lines = member_lines(t, start, end).withColumn("period", C.lit_date(end))
     out = score_and_label(measures(lines), t, trader_min_qty, trader_ratio)
-    return (out.drop("monetary").withColumnRenamed("monetary_int", "monetary")
-            .select(*SEGMENT_COLUMNS))
+    return out.withColumn("monetary", F.col("monetary").cast("bigint")).select(*SEGMENT_COLUMNS)
+
+
+def partner_modes(t: Tables, end_date=None, start_date=None, as_of=None, modes=PARTNER_MODES) -> DataFrame:
+    """Segments in which registered partners are left out ('excluded') or have a status of their own ('own_status')."""
+    mode = F.explode(F.array(*[F.lit(m) for m in modes])).alias("partner_mode")
+    rows = segments(t, end_date, start_date, as_of).withColumn("monetary", whole_amount("monetary")).select(mode, "*")
+    partner = F.col("is_partner") == 1
+    return (rows.where(~partner | (F.col("partner_mode") == "own_status"))
+            .withColumn("status", F.when(partner, PARTNER_STATUS).otherwise(F.col("status"))))
 
 
 def history(t: Tables, first_month, last_month) -> DataFrame:
@@ -183,7 +192,7 @@ def history(t: Tables, first_month, last_month) -> DataFrame:
     lines = lines.withColumn("period", F.explode(F.filter(
         period_arr, lambda p: (d <= p) & (d >= F.date_sub(p, WINDOW_DAYS)))))
     out = score_and_label(measures(lines), t)
-    return (out.drop("monetary").withColumnRenamed("monetary_int", "monetary")
+    return (out.withColumn("monetary", whole_amount("monetary"))
             .select("period", "member_id", "recency_days", "frequency", "monetary",
                     "total_score", "status", "is_partner"))
 
@@ -292,7 +301,8 @@ def report(t: Tables, end_date=None, start_date=None, as_of=None) -> DataFrame:
     seg = segments(t, end_date, start_date, as_of).withColumn("_sr", C.status_rank())
     ranked = global_rank(seg, [F.col("_sr").desc(), F.col("total_score").desc(),
                                F.col("recency_days").asc(), F.col("member_id").asc()], "report_rank")
-    return ranked.select("report_rank", "member_id", "recency_days", "frequency", "monetary",
+    return ranked.select("report_rank", "member_id", "recency_days", "frequency",
+                         whole_amount("monetary").alias("monetary"),
                          "total_score", "status", "is_partner", "period")
 
 
@@ -341,6 +351,11 @@ def export_report(rep: DataFrame, path: str) -> None:
 
 # ---- registered queries: (spark, table folder) -> DataFrame ------------------
 
+def rfm_partner_modes(spark: SparkSession, data_dir: str, end_date=None, start_date=None, as_of=None,
+                      modes=PARTNER_MODES) -> DataFrame:
+    return partner_modes(Tables(spark, data_dir), end_date, start_date, as_of, modes)
+
+
 def rfm_base(spark: SparkSession, data_dir: str, end_date=None, start_date=None, as_of=None) -> DataFrame:
     return base(Tables(spark, data_dir), end_date, start_date, as_of)
 

@@ -99,6 +99,7 @@ def test_lapsed_lists_leave_lines_without_a_channel_out(spark):
     assert group.transactions == 1
 
 
-def test_monetary_is_an_int(spark, sf001):
-    for report in (rfm.rfm_segments, rfm.rfm_segments_by_email, rfm.rfm_report, rfm.rfm_monthly_history):
+def test_monetary_is_a_whole_number(spark, sf001):
+    for report in (rfm.rfm_segments_by_email, rfm.rfm_report, rfm.rfm_monthly_history):
         assert dict(report(spark, sf001).dtypes)["monetary"] == "int"
+    assert dict(rfm.rfm_segments(spark, sf001).dtypes)["monetary"] == "bigint"
