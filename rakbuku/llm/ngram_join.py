@@ -191,8 +191,25 @@ def shared_shingles(docs: DataFrame, text_col: str, width: int, groups: int,
                          "shingle": low[texts > 1] * groups + part,
                          "texts": texts[texts > 1]})
 
+    def count_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``count`` for one part after the other, as they come in order."""
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            parts = batch.column(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                if start == end:
+                    continue
+                if held and held[-1].column(0)[0].as_py() != parts[start]:
+                    yield from count(pa.Table.from_batches(held)).to_batches(max_chunksize=100_000)
+                    held = []
+                held.append(batch.slice(start, end - start))
+        if held:
+            yield from count(pa.Table.from_batches(held)).to_batches(max_chunksize=100_000)
+
     return (docs.select(text_col).mapInArrow(pack, "part long, low binary, owner binary, digests binary")
-            .groupBy("part").applyInArrow(count, "digest binary, shingle long, texts long"))
+            .repartition("part").sortWithinPartitions("part")
+            .mapInArrow(count_each, "digest binary, shingle long, texts long"))
 
 
 class Inverted:
