@@ -207,8 +207,10 @@ def shared_shingles(docs: DataFrame, text_col: str, width: int, groups: int,
         if held:
             yield from count(pa.Table.from_batches(held)).to_batches(max_chunksize=100_000)
 
+    # A given number keeps Spark from merging partitions, each of which is one large batch for Python.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (docs.select(text_col).mapInArrow(pack, "part long, low binary, owner binary, digests binary")
-            .repartition("part").sortWithinPartitions("part")
+            .repartition(tasks, "part").sortWithinPartitions("part")
             .mapInArrow(count_each, "digest binary, shingle long, texts long"))
 
 
