@@ -49,7 +49,7 @@ from rakbuku.sources.workspace import ensure_checkpoint_dir
 SIMILARITY_PERCENT, WIDTH = 80, 5
 #: Shingles of all texts in one block of a search; characters whose shingles are counted by one
 #: call; and shingles that are packed together.
-BLOCK_SHINGLES, GROUP_CHARS, PACKED = 4_000_000, 8_000_000, 1_000_000
+BLOCK_SHINGLES, GROUP_CHARS, PACKED = 4_000_000, 8_000_000, 500_000
 #: Texts in the sample, about, and the share of them that makes a shingle common.
 SAMPLED, COMMON = 5000, 0.01
 #: Buckets of ids by which most texts without a candidate are left out before a join; so many are broadcast at most.
