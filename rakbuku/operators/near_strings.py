@@ -20,18 +20,20 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rakbuku.operators.ranking import top_ties
+
 #: Strings with the same segment that are compared in one cell.
 CELL = 1000
 
 
-def near_pairs(strings: DataFrame, column: str, similarity: float, cell: int = CELL) -> DataFrame:
-    """(a, b): each pair of different strings once or more, with 1 - distance / longer length >= ``similarity``.
+def _texts(strings: DataFrame, column: str) -> DataFrame:
+    return (strings.select(F.col(column).alias("s")).where("length(s) > 0").distinct()
+            .withColumn("size", F.length("s")))
 
-    ``similarity`` is above 0.  Empty strings are near to none.
-    """
+
+def _near(shorter: DataFrame, longer: DataFrame, similarity: float, cell: int, which: str) -> DataFrame:
+    """(a, b): near pairs of a string ``a`` of ``shorter`` and one of ``longer`` with as many characters or more."""
     exact = Decimal(str(similarity))  # 0.2 * 5 is 1 here, but 0.9999999999999998 as 5 * (1 - 0.8)
-    texts = (strings.select(F.col(column).alias("s")).where("length(s) > 0").distinct()
-             .withColumn("size", F.length("s")))
     # long: length of the longer string; edits: how many may change; nth: segment from 0; at, width: its place.
     edits = f"int(floor(long * {1 - exact:f}))"
     places = ["*", "int(nth * (long div (edits + 1)) + greatest(0, nth - (edits + 1 - long % (edits + 1)))) + 1 AS at",
@@ -42,10 +44,11 @@ def near_pairs(strings: DataFrame, column: str, similarity: float, cell: int = C
         return (rows.withColumn("edits", F.expr(edits)).where("long - size <= edits and edits > 0")
                 .withColumn("nth", F.expr("explode(sequence(0, edits))")).selectExpr(*places))
 
-    whole = segments(texts.withColumn("long", F.col("size"))).selectExpr("s AS b", key.format("at"))
+    whole = segments(longer.withColumn("long", F.col("size"))).selectExpr("s AS b", key.format("at"))
     low = "greatest(1 - at, -nth, size - long - (edits - nth))"
     high = "least(size - width + 1 - at, nth, size - long + (edits - nth))"
-    tried = (segments(texts.withColumn("long", F.expr(f"explode(sequence(size, int(floor(size / {exact:f}))))")))
+    tried = (segments(shorter.withColumn("long", F.expr(f"explode(sequence(size, int(floor(size / {exact:f}))))"))
+                      .join(longer.select(F.col("size").alias("long")).distinct(), "long", "left_semi"))
              .withColumn("shift", F.expr(f"explode(if({low} <= {high}, sequence({low}, {high}), array()))"))
              .selectExpr("s AS a", key.format("at + shift")))
 
@@ -53,6 +56,29 @@ def near_pairs(strings: DataFrame, column: str, similarity: float, cell: int = C
     own, every = "int(pmod(xxhash64({}), cells)) AS {}", "explode(sequence(0, cells - 1)) AS {}"
     left = tried.join(cells, "key").selectExpr("key", "a", own.format("a", "i"), every.format("j"))
     right = whole.join(cells, "key").selectExpr("key", "b", every.format("i"), own.format("b", "j"))
-    longer = edits.replace("long", "length(b)")
-    return (left.join(right, ["key", "i", "j"]).where("length(a) < length(b) or a < b")
-            .where(f"levenshtein(a, b) <= {longer}").select("a", "b"))
+    return (left.join(right, ["key", "i", "j"]).where(which)
+            .where(f"levenshtein(a, b) <= {edits.replace('long', 'length(b)')}").select("a", "b"))
+
+
+def near_pairs(strings: DataFrame, column: str, similarity: float, cell: int = CELL) -> DataFrame:
+    """(a, b): each pair of different strings once or more, with 1 - distance / longer length >= ``similarity``.
+
+    ``similarity`` is above 0.  Empty strings are near to none.
+    """
+    texts = _texts(strings, column)
+    return _near(texts, texts, similarity, cell, "length(a) < length(b) or a < b")
+
+
+def nearest(strings: DataFrame, others: DataFrame, column: str, similarity: float, cell: int = CELL) -> DataFrame:
+    """(s, other, similarity): for each string the most similar of the ``others``, all of them where several are.
+
+    Strings without one of at least ``similarity`` are missing.  Only those that
+    aren't among the others themselves are searched for.
+    """
+    texts, known = _texts(strings, column), _texts(others, column)
+    same = texts.join(known, ["s"], "left_semi").select("s", F.col("s").alias("other"), F.lit(1.0).alias("similarity"))
+    new = texts.join(known, ["s"], "left_anti")
+    found = (_near(new, known, similarity, cell, "length(a) <= length(b)").toDF("s", "other")
+             .union(_near(known, new, similarity, cell, "length(a) < length(b)").select("b", "a")).distinct())
+    near = F.lit(1) - F.levenshtein("s", "other") / F.greatest(F.length("s"), F.length("other"))
+    return same.union(top_ties(found.withColumn("similarity", near), ["s"], [F.col("similarity").desc()]))
