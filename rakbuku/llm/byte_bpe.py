@@ -32,7 +32,7 @@ from rakbuku.llm.common import read
 #: What the vocabulary's texts were split by: contractions, words, numbers, signs and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces that a task remembers before it starts afresh, and characters encoded together.
-MAX_PIECES, SLICE_CHARS = 300_000, 6_000_000
+MAX_PIECES, SLICE_CHARS = 300_000, 2_000_000
 
 
 def default_ranks() -> str:
