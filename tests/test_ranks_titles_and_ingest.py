@@ -60,6 +60,15 @@ def test_near_pairs_equal_brute_force(spark, similarity, cell):
     assert {tuple(sorted(r)) for r in found} == {(r.a, r.b) for r in near.collect()}
 
 
+def test_long_titles_with_the_same_ending_are_spread_over_many_tasks(spark):
+    ending = " edisi revisi lengkap dengan bonus" * 6
+    titles = spark.range(300).select(F.concat(F.conv("id", 10, 2), F.lit(ending)).alias("s"))
+    found = near_pairs(titles, "s", 0.8, 200)
+    assert found.select(F.least("a", "b"), F.greatest("a", "b")).distinct().count() == 300 * 299 // 2
+    tasks = found.select("a", F.spark_partition_id().alias("task")).groupBy("task").count().count()
+    assert tasks > 1
+
+
 def test_every_near_title_gets_the_same_canonical_title(spark, sf001):
     titles = canonical(Tables(spark, sf001)).select("title_norm", "canonical_title").distinct().cache()
     a, b = titles.toDF("a", "for_a"), titles.toDF("b", "for_b")
