@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rakbuku.functions import columns as C
+from rakbuku.operators.spread import tasks_for
 from rakbuku.plans import rfm
 from rakbuku.sources.tables import Tables
 from rakbuku.sources.workspace import new_run_dir
@@ -39,7 +40,7 @@ def history(t: Tables, end: dt.date, horizon_days: int = HORIZON_DAYS, dates: in
     """Members' measures at past dates with ``label``, 1.0 if they bought in the days after it."""
     periods = [end - dt.timedelta(days=horizon_days * i) for i in range(1, dates + 1)]
     lines = rfm.member_lines(t, periods[-1] - dt.timedelta(days=rfm.WINDOW_DAYS), end)
-    visits = rfm.transaction_totals(lines, ["member_id"]).withColumn(
+    visits = rfm.transaction_totals(lines, ["member_id"], tasks_for(t.retail_lines.count())).withColumn(
         "period", F.explode(F.array(*[C.lit_date(p) for p in periods])))
     days = F.datediff("period", "last_date")  # negative for what came after
     seen = days.between(0, rfm.WINDOW_DAYS)

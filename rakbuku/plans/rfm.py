@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rakbuku.functions import columns as C
 from rakbuku.operators.ranking import exact_percentiles, global_rank
+from rakbuku.operators.spread import spread, tasks_for
 from rakbuku.sources.tables import Tables
 from rakbuku.sources.workspace import path_exists
 
@@ -58,24 +59,23 @@ def member_lines(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
             .withColumn("member_id", F.trim("member_id")))
 
 
-def transaction_totals(lines: DataFrame, keys: list[str]) -> DataFrame:
+def transaction_totals(lines: DataFrame, keys: list[str], tasks: int = 1) -> DataFrame:
     """Per (keys, transaction): net, qty and date after dropping repeated lines.
 
     One hash shuffle on (keys, transaction) serves both the line dedupe and
-    the transaction totals.
+    the transaction totals.  It deals the lines to ``tasks`` tasks at least.
     """
     line_key = keys + ["transaction_id", "item_id", "net", "qty"]
-    return (lines.select(*line_key, "transaction_date")
-            .repartition(*keys, "transaction_id")
+    return (spread(lines.select(*line_key, "transaction_date"), tasks, *keys, "transaction_id")
             .groupBy(*line_key).agg(F.max("transaction_date").alias("transaction_date"))
             .groupBy(*keys, "transaction_id")
             .agg(F.sum("net").alias("net"), F.sum("qty").alias("qty"),
                  F.max("transaction_date").alias("last_date")))
 
 
-def measures(lines: DataFrame, period_col: str = "period") -> DataFrame:
+def measures(lines: DataFrame, period_col: str = "period", tasks: int = 1) -> DataFrame:
     """rfm_base measures per (period, member) from lines that carry a period column."""
-    txn = transaction_totals(lines, [period_col, "member_id"])
+    txn = transaction_totals(lines, [period_col, "member_id"], tasks)
     return (txn.groupBy(period_col, "member_id")
             .agg(F.count(F.lit(1)).alias("frequency"),
                  F.sum("net").cast(MONEY).alias("monetary"),
@@ -89,7 +89,7 @@ def base(t: Tables, end_date=None, start_date=None, as_of=None) -> DataFrame:
     """Per member: frequency, monetary, qty, last_date, recency_days (monetary > 0)."""
     start, end = period_bounds(end_date, start_date, as_of)
     lines = member_lines(t, start, end).withColumn("period", C.lit_date(end))
-    return measures(lines).select("member_id", "frequency", "monetary", "qty",
+    return measures(lines, tasks=tasks_for(t.retail_lines.count())).select("member_id", "frequency", "monetary", "qty",
                                   "last_date", "recency_days")
 
 
