@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rakbuku.functions import columns as C
+from rakbuku.operators.spread import spread, tasks_for
 from rakbuku.sources.tables import SCHEMAS, Tables
 from rakbuku.sources.workspace import ensure_checkpoint_dir, path_exists
 
@@ -30,7 +31,8 @@ def split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean distinct rows with normalised member and channel, bad rows with a reason)."""
     marked = raw.withColumn("_reason", bad_reason(raw))
     bad = marked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    good = (marked.where(F.col("_reason").isNull()).drop("_reason").distinct()
+    good = marked.where(F.col("_reason").isNull()).drop("_reason")
+    good = (spread(good, tasks_for(raw.count()), "transaction_id", "line_num").distinct()
             .withColumn("member_id", C.blank_to_null("member_id"))
             .withColumn("sales_pool", C.pool_or_retail()))
     return good.select(*COLUMNS), bad

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from rakbuku.plans import rfm
+from rakbuku.operators import spread
+from rakbuku.plans import ingest, rfm
 from rakbuku.sources.tables import SCHEMAS
 
 
@@ -13,5 +14,10 @@ def lines(spark, rows):
                                       for f in SCHEMAS["retail_lines"].fields])
 
 
+def test_clean_lines_are_told_apart_in_tasks_of_equal_size(spark):
+    good = ingest.split(lines(spark, 10 * spread.TASK_ROWS))[0]
+    assert good.rdd.getNumPartitions() == 10
+
+
 def test_transactions_are_totalled_in_as_many_tasks_as_asked_for(spark):
     assert rfm.transaction_totals(lines(spark, 100), ["member_id"], 20).rdd.getNumPartitions() == 20
