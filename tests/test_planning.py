@@ -127,3 +127,10 @@ def test_empty_tables(spark):
     for job in (forecast.store_sales_forecast, sequences.department_sequences, promotions.promotion_uplift,
                 range_check.marketplace_range_check):
         assert job(spark, folder).collect() == []
+
+
+def test_nearest_long_titles_with_the_same_ending(spark):
+    ending = " edisi revisi lengkap dengan bonus" * 6
+    listed, own = ([(w + ending,) for w in words] for words in (["laut", "hujan"], ["laur", "hujau", "kota"]))
+    found = nearest(spark.createDataFrame(listed, "s string"), spark.createDataFrame(own, "s string"), "s", 0.8)
+    assert {(r.s.split()[0], r.other.split()[0]) for r in found.collect()} == {("laut", "laur"), ("hujan", "hujau")}
