@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rakbuku.operators.ranking import top_ties
+from rakbuku.operators.spread import growing
 from rakbuku.sources.workspace import ensure_checkpoint_dir
 
 #: Strings of up to 50 characters in one cell; longer ones count as several.
@@ -157,7 +158,7 @@ def near_pairs(strings: DataFrame, column: str, similarity: float, cell: int = C
     texts = _texts(strings, column)
     found = _near(texts, texts, similarity, cell).where("a != b").select("a", "b")
     for side in ("a", "b"):
-        found = found.join(texts.select(F.col("id").alias(side), F.col("s").alias(f"{side}_text")), side)
+        found = found.join(growing(texts.select(F.col("id").alias(side), F.col("s").alias(f"{side}_text"))), side)
     return found.select(F.col("a_text").alias("a"), F.col("b_text").alias("b"))
 
 
@@ -168,9 +169,9 @@ def nearest(strings: DataFrame, others: DataFrame, column: str, similarity: floa
     aren't among the others themselves are searched for.
     """
     texts, known = _texts(strings, column), _texts(others, column)
-    same = texts.join(known, ["s"], "left_semi").select("s", F.col("s").alias("other"), F.lit(1.0).alias("similarity"))
-    new = texts.join(known, ["s"], "left_anti").select("id", "s", "size")
+    same = texts.join(growing(known), ["s"], "left_semi").select("s", F.col("s").alias("other"), F.lit(1.0).alias("similarity"))
+    new = texts.join(growing(known), ["s"], "left_anti").select("id", "s", "size")
     best = top_ties(_near(new, known, similarity, cell), ["a"], [F.col("similarity").desc()])
-    return same.union(best.join(texts.select(F.col("id").alias("a"), "s"), "a")
-                      .join(known.select(F.col("id").alias("b"), F.col("s").alias("other")), "b")
+    return same.union(best.join(growing(texts.select(F.col("id").alias("a"), "s")), "a")
+                      .join(growing(known.select(F.col("id").alias("b"), F.col("s").alias("other"))), "b")
                       .select("s", "other", "similarity"))

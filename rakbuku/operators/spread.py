@@ -21,3 +21,12 @@ def spread(df: DataFrame, tasks: int, *keys: str | Column) -> DataFrame:
     """``df`` dealt by ``keys`` to ``tasks`` tasks, or to as many as any shuffle has if that is more."""
     usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(tasks, *keys) if tasks > usual else df.repartition(*keys)
+
+
+def growing(df: DataFrame) -> DataFrame:
+    """``df`` as one side of a join that is dealt to tasks, never sent whole through the driver.
+
+    Spark guesses from the size of compressed files how large a table is, and texts
+    are often many times that.
+    """
+    return df.hint("merge")

@@ -6,6 +6,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from rakbuku.operators.near_strings import nearest
 from rakbuku.plans import forecast, promotions, range_check, sequences
@@ -134,3 +135,14 @@ def test_nearest_long_titles_with_the_same_ending(spark):
     listed, own = ([(w + ending,) for w in words] for words in (["laut", "hujan"], ["laur", "hujau", "kota"]))
     found = nearest(spark.createDataFrame(listed, "s string"), spark.createDataFrame(own, "s string"), "s", 0.8)
     assert {(r.s.split()[0], r.other.split()[0]) for r in found.collect()} == {("laut", "laur"), ("hujan", "hujau")}
+
+
+def test_titles_are_not_sent_whole_through_the_driver(spark):
+    known = spark.range(60_000).select(F.concat(F.lpad(F.col("id").cast("string"), 6, "0"), F.lit(" kota" * 12)).alias("s"))
+    listed = spark.createDataFrame([("laut biru",), ("000007" + " kota" * 12,)], "s string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    try:
+        found = nearest(listed, known, "s", 0.8).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert [(r.other[:6], r.similarity) for r in found] == [("000007", 1.0)]
