@@ -6,8 +6,10 @@ non-ASCII letters, since modes and centres are written into SQL text.
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from rakbuku.functions.columns import sql_string, sql_string_array
-from rakbuku.operators import kmodes, set_kmodes
+from rakbuku.operators import blocks, kmodes, set_kmodes
 
 ODD = ["it's", "back\\slash", "ümlaut", "a'b\\'c", "plain"]
 FEATS = ["f1", "f2", "f3"]
@@ -119,3 +121,17 @@ def test_fit_many_equals_separate_fits(spark):
     together = kmodes.fit_many(pats, FEATS, [2, 3, 4, 5], start)
     for k in (2, 3, 4, 5):
         assert together[k] == kmodes.fit(None, FEATS, k, pats=pats, start=start[:k])
+
+
+def test_blocks_count_the_values_of_each_cluster(spark):
+    rows, modes = _cat_rows(), [("it's", "x", None), ("a'b\\'c", "q", "w"), (None, None, None)]
+    pats = kmodes.patterns(spark.createDataFrame(rows, "f1 string, f2 string, f3 string"), FEATS)
+    packs = blocks.packed(pats, [F.col(f) for f in FEATS])
+    found = Counter()
+    for r in blocks.value_rows(packs, [3], kmodes.mode_distances(modes)).collect():
+        found[r.cluster, r.i, r.v] += r.c
+    wanted = Counter()
+    for row in rows:
+        d = [_dist(row, m) for m in modes]
+        wanted.update((d.index(min(d)), i, v) for i, v in enumerate(row))
+    assert found == wanted
